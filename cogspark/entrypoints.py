@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+from cogspark import rules
 from cogspark.operators import items, records
+from cogspark.plans import reports
+from cogspark.plans import score_analytics as sa
 from cogspark.operators.records import RecordContext
 from cogspark.plans.scoring import ScoringPlan
-from cogspark.sources.exports import load_exports
+from cogspark.sources.exports import STUDY_TABLES, load_exports, read_export
 
 
 def _plan(spark: SparkSession, root: str) -> ScoringPlan:
@@ -118,3 +121,148 @@ def score_studies(spark: SparkSession, root: str) -> DataFrame:
     return _plan(spark, root).score_studies()
 
 
+
+
+# --- operational reports ----------------------------------------------------
+def _meta(spark: SparkSession, root: str) -> DataFrame:
+    return records.dedup_metadata(load_exports(spark, root).record_metadata)
+
+
+def daily_uploads(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_uploads(_meta(spark, root))
+
+
+def upload_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.upload_lag_distribution(_meta(spark, root))
+
+
+def device_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return reports.device_breakdown(_meta(spark, root))
+
+
+def app_version_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return reports.app_version_breakdown(_meta(spark, root))
+
+
+def status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return reports.status_breakdown(RecordContext(load_exports(spark, root)).records)
+
+
+def monthly_instrument_usage(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_instrument_usage(_meta(spark, root))
+
+
+def participant_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.participant_retention(_meta(spark, root))
+
+
+def participant_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.participant_version_changes(load_exports(spark, root).participant_versions)
+
+
+def duplicate_export_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.duplicate_export_report(
+        {name: read_export(spark, root, name, raw=True) for name in STUDY_TABLES}
+    )
+
+
+def completion_rates(spark: SparkSession, root: str) -> DataFrame:
+    ctx = RecordContext(load_exports(spark, root))
+    return reports.completion_rates(ctx.metadata, ctx.records)
+
+
+def session_battery_completion(spark: SparkSession, root: str) -> DataFrame:
+    return reports.session_battery_completion(_meta(spark, root))
+
+
+def approx_distinct_participants(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_participants(_meta(spark, root))
+
+
+def sample_records_for_review(spark: SparkSession, root: str, k: int = 20, seed: int = 17) -> DataFrame:
+    return reports.sample_records_for_review(_meta(spark, root), k, seed)
+
+
+def unscored_instrument_steps(spark: SparkSession, root: str) -> DataFrame:
+    plan = _plan(spark, root)
+    return reports.unscored_instrument_steps(plan.item_means(rules.UNSCORED_ROUTED), plan.ctx.metadata)
+
+
+def reaction_time_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.reaction_time_status_counts(_plan(spark, root).step_times)
+
+
+def item_response_time_stats(spark: SparkSession, root: str) -> DataFrame:
+    return reports.item_response_time_stats(_plan(spark, root).step_times)
+
+
+def approx_item_rt_medians(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_item_rt_medians(_plan(spark, root).step_times)
+
+
+def clock_skew_events(spark: SparkSession, root: str) -> DataFrame:
+    return reports.clock_skew_events(load_exports(spark, root).ui_interactions)
+
+
+def item_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    return reports.item_difficulty(_plan(spark, root).item_means(rules.ITEM_LIST_INSTRUMENTS))
+
+
+# --- score analyses ---------------------------------------------------------
+def _record_scores(spark: SparkSession, root: str) -> DataFrame:
+    return sa.record_scores(_plan(spark, root).score_studies())
+
+
+def record_scores(spark: SparkSession, root: str) -> DataFrame:
+    return _record_scores(spark, root)
+
+
+def score_summary_by_study(spark: SparkSession, root: str) -> DataFrame:
+    return sa.score_summary_by_study(_record_scores(spark, root))
+
+
+def participant_score_history(spark: SparkSession, root: str) -> DataFrame:
+    return sa.participant_score_history(_record_scores(spark, root))
+
+
+def latest_scores_per_participant(spark: SparkSession, root: str) -> DataFrame:
+    return sa.latest_scores_per_participant(_record_scores(spark, root))
+
+
+def participant_wide_scores(spark: SparkSession, root: str) -> DataFrame:
+    return sa.participant_wide_scores(sa.latest_scores_per_participant(_record_scores(spark, root)))
+
+
+def score_norms(spark: SparkSession, root: str) -> DataFrame:
+    return sa.score_norms(sa.latest_scores_per_participant(_record_scores(spark, root)))
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sa.approx_score_quantiles(sa.latest_scores_per_participant(_record_scores(spark, root)))
+
+
+def score_zscores_within_study(spark: SparkSession, root: str) -> DataFrame:
+    return sa.score_zscores_within_study(_record_scores(spark, root))
+
+
+def cross_score_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return sa.cross_score_correlation(_record_scores(spark, root))
+
+
+def retest_change(spark: SparkSession, root: str) -> DataFrame:
+    return sa.retest_change(_record_scores(spark, root))
+
+
+def scores_by_data_group(spark: SparkSession, root: str) -> DataFrame:
+    return sa.scores_by_data_group(_plan(spark, root).score_studies())
+
+
+def score_outliers(spark: SparkSession, root: str, k: float = 5.0) -> DataFrame:
+    return sa.score_outliers(_record_scores(spark, root), k)
+
+
+def missing_scores_report(spark: SparkSession, root: str) -> DataFrame:
+    plan = _plan(spark, root)
+    ctx = plan.ctx
+    return sa.missing_scores_report(ctx.metadata, ctx.ready, ctx.memberships, ctx.tasks, plan.narrow_scores(),
+                                    plan.score_studies())

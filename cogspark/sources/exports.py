@@ -123,10 +123,12 @@ def _table_path(root: str, name: str) -> str:
     return f"{root}/{name}.parquet"
 
 
-def read_export(spark: SparkSession, root: str, name: str, path: str | None = None) -> DataFrame:
+def read_export(spark: SparkSession, root: str, name: str, path: str | None = None, raw: bool = False) -> DataFrame:
     """Read one export table under ``root`` with its declared schema.
 
-    Raises ``ValueError`` when the files lack a required column.
+    Raises ``ValueError`` when the files lack a required column.  With
+    ``raw`` the file schema is kept as delivered (no declared schema, NaN
+    kept), for reports about the deliveries themselves.
     """
     spec = EXPORT_TABLES[name]
     path = path or _table_path(root, name)
@@ -134,6 +136,8 @@ def read_export(spark: SparkSession, root: str, name: str, path: str | None = No
     missing = [c for c in spec.required if c not in present]
     if missing:
         raise ValueError(f"{name} at {path} lacks required columns {missing}")
+    if raw:
+        return spark.read.parquet(path)
     df = spark.read.schema(spec.schema).parquet(path)
     doubles = [f.name for f in spec.schema.fields if isinstance(f.dataType, T.DoubleType)]
     if doubles:

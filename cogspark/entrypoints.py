@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cogspark import rules
 from cogspark.operators import items, records
-from cogspark.plans import reports
+from cogspark.plans import jobs, reports
 from cogspark.plans import score_analytics as sa
 from cogspark.operators.records import RecordContext
 from cogspark.plans.scoring import ScoringPlan
+from cogspark.session import run_folder
+from cogspark.sinks.study_csv import read_study_csv
 from cogspark.sources.exports import STUDY_TABLES, load_exports, read_export
 
 
@@ -266,3 +268,18 @@ def missing_scores_report(spark: SparkSession, root: str) -> DataFrame:
     ctx = plan.ctx
     return sa.missing_scores_report(ctx.metadata, ctx.ready, ctx.memberships, ctx.tasks, plan.narrow_scores(),
                                     plan.score_studies())
+
+
+# --- jobs that write ----------------------------------------------------------
+def ingest_exports(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.ingest_exports(spark, root, run_folder(spark, "clean-exports"))
+
+
+def validate_exports(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.validate_exports(load_exports(spark, root), run_folder(spark, "quarantine"))
+
+
+def export_study_csv(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "study-scores")
+    jobs.run_scoring(spark, root, out)
+    return read_study_csv(spark, out)

@@ -123,7 +123,8 @@ def _table_path(root: str, name: str) -> str:
     return f"{root}/{name}.parquet"
 
 
-def read_export(spark: SparkSession, root: str, name: str, path: str | None = None, raw: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, root: str, name: str, path: str | None = None, raw: bool = False,
+                nan_as_null: bool = True) -> DataFrame:
     """Read one export table under ``root`` with its declared schema.
 
     Raises ``ValueError`` when the files lack a required column.  With
@@ -140,7 +141,7 @@ def read_export(spark: SparkSession, root: str, name: str, path: str | None = No
         return spark.read.parquet(path)
     df = spark.read.schema(spec.schema).parquet(path)
     doubles = [f.name for f in spec.schema.fields if isinstance(f.dataType, T.DoubleType)]
-    if doubles:
+    if doubles and nan_as_null:
         df = df.withColumns({c: nan_to_null(F.col(c)) for c in doubles})
     return df
 

@@ -171,6 +171,11 @@ class RecordContext:
         self.ex = ex
         self._cache: dict[str, DataFrame] = {}
 
+    def use_ready(self, ready: DataFrame) -> None:
+        """Take the registry of ready studies from elsewhere (for plans
+        that score a subset of records but judge readiness on all rows)."""
+        self._cache["ready"] = ready
+
     def _get(self, key: str, build) -> DataFrame:
         if key not in self._cache:
             self._cache[key] = build()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cogspark import rules
 from cogspark.operators import items, records
-from cogspark.plans import jobs, reports
+from cogspark.plans import jobs, models, reports
 from cogspark.plans import score_analytics as sa
 from cogspark.operators.records import RecordContext
 from cogspark.plans.scoring import ScoringPlan
@@ -283,3 +283,33 @@ def export_study_csv(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "study-scores")
     jobs.run_scoring(spark, root, out)
     return read_study_csv(spark, out)
+
+
+# --- models -----------------------------------------------------------------
+def rasch_item_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return models.rasch_item_calibration(_plan(spark, root).item_means(models.SUM_SCORED))
+
+
+def theta_from_item_responses(spark: SparkSession, root: str) -> DataFrame:
+    return models.theta_from_item_responses(_plan(spark, root).item_means(models.SUM_SCORED))
+
+
+def recalibrate_sum_score_table(spark: SparkSession, root: str) -> DataFrame:
+    plan = _plan(spark, root)
+    return models.recalibrate_sum_score_table(plan.item_means(("fnameb",)), plan.ctx.tasks)
+
+
+def careless_responding_flags(spark: SparkSession, root: str) -> DataFrame:
+    return models.careless_responding_flags(_plan(spark, root).imputed_steps)
+
+
+def _wide(spark: SparkSession, root: str) -> DataFrame:
+    return sa.participant_wide_scores(sa.latest_scores_per_participant(_record_scores(spark, root)))
+
+
+def participant_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.participant_profile_clusters(_wide(spark, root))
+
+
+def impute_missing_scores(spark: SparkSession, root: str) -> DataFrame:
+    return models.impute_missing_scores(_wide(spark, root))

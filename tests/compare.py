@@ -46,12 +46,38 @@ def multiset(rows, cols, order):
     return Counter(tuple(norm(r[i]) for i in idx) for r in rows)
 
 
+def close(a, b) -> bool:
+    """Equal values, with floats equal to a relative 1e-6 (the precision
+    of ``norm``), so a sum whose last digit rounds the other way still
+    matches."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-12)
+    return a == b
+
+
+def pair_leftovers(got: Counter, exp: Counter) -> tuple[Counter, Counter]:
+    """Match rows left over after exact matching when they differ only
+    within float tolerance; return what is still unmatched."""
+    only_got = list((got - exp).elements())
+    only_exp = list((exp - got).elements())
+    rest = []
+    for g in only_got:
+        for k, e in enumerate(only_exp):
+            if len(g) == len(e) and all(close(a, b) for a, b in zip(g, e)):
+                del only_exp[k]
+                break
+        else:
+            rest.append(g)
+    return Counter(rest), Counter(only_exp)
+
+
 def assert_same(df, root: str, sql: str):
     cols = df.columns
     got = Counter(tuple(norm(r[c]) for c in cols) for r in df.collect())
     dcols, rows = duck(root, sql)
     exp = multiset(rows, dcols, cols)
-    assert got == exp, (
-        f"{sum(got.values())} vs {sum(exp.values())} rows; only in Spark: {list((got - exp).items())[:3]}; "
-        f"only in DuckDB: {list((exp - got).items())[:3]}"
+    a, b = pair_leftovers(got, exp)
+    assert not a and not b, (
+        f"{sum(got.values())} vs {sum(exp.values())} rows; only in Spark: {list(a.items())[:3]}; "
+        f"only in DuckDB: {list(b.items())[:3]}"
     )

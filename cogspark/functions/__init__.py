@@ -4,9 +4,10 @@ from cogspark.functions.columns import (
     correct_per_second,
     elapsed_ms,
     fold_variants,
+    literal_doubles,
     membership_part,
     parse_instant,
     scored_item,
 )
 
-__all__ = ["correct_per_second", "elapsed_ms", "fold_variants", "membership_part", "parse_instant", "scored_item"]
+__all__ = ["correct_per_second", "elapsed_ms", "fold_variants", "literal_doubles", "membership_part", "parse_instant", "scored_item"]

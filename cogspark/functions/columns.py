@@ -71,20 +71,37 @@ def membership_part(x: Column, open_char: str, close_char: str) -> Column:
     return x.substr(lo + 1, length)
 
 
-def scored_item(assessment: Column | str = "assessmentid", item: Column | str = "identifier") -> Column:
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def scored_item_sql(assessment: str = "assessmentid", item: str = "identifier") -> str:
+    """SQL text of the scored-item test: one CASE over the instrument, each
+    branch an IN list that Spark plans as a hashed set."""
+    branches = " ".join(
+        f"WHEN {_sql_text(ins.assessmentid)} THEN {_sql_name(item)} IN ({', '.join(map(_sql_text, ins.items))})"
+        for ins in rules.INSTRUMENTS if ins.items
+    )
+    return f"coalesce(CASE {_sql_name(assessment)} {branches} ELSE false END, false)"
+
+
+def scored_item(assessment: str = "assessmentid", item: str = "identifier") -> Column:
     """True when ``item`` is on the scored-item list of its instrument.
 
-    Compiles to one CASE over hashed IN sets: no join, no rule table.
+    Compiles to one CASE over hashed IN sets: no join, no rule table.  It
+    is handed to Spark as one SQL expression, so the few hundred item
+    names cost one call instead of one per literal.
     """
-    a = F.col(assessment) if isinstance(assessment, str) else assessment
-    i = F.col(item) if isinstance(item, str) else item
-    expr = None
-    for ins in rules.INSTRUMENTS:
-        if not ins.items:
-            continue
-        cond = i.isin(list(ins.items))
-        expr = F.when(a == ins.assessmentid, cond) if expr is None else expr.when(a == ins.assessmentid, cond)
-    return F.coalesce(expr.otherwise(F.lit(False)), F.lit(False))
+    return F.expr(scored_item_sql(assessment, item))
+
+
+def literal_doubles(values: list[float]) -> Column:
+    """A literal array<double> built in one expression."""
+    return F.expr("array(" + ", ".join(f"CAST({float(v)!r} AS DOUBLE)" for v in values) + ")")
 
 
 def correct_per_second(correct: Column, seconds: Column) -> Column:

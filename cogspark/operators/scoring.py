@@ -1,11 +1,20 @@
 """Scorers: one narrow row (study_id, recordid, assessmentid, id, scoreId,
-score) per administration and score, for each scoring method.
-
-Item-based scorers tie their administration totals to the task row with
-an inner join on (study_id, assessmentid, recordid, steps = id); the
-precomputed scorers read the clean task rows directly.  Wide score
-columns are turned into rows with ``inline`` over a literal array of
-structs, which keeps NULL scores as rows.
+score) per administration and score.
+
+There are two kinds of scorer, and each is a single pass whatever the
+number of instruments:
+
+* Step scorers (timed, item sum, calibrated) total the item steps per
+  administration, tie the totals to their task row with one inner join on
+  (study_id, assessmentid, recordid, steps = id), and pick the score
+  expressions of the row's instrument.
+* Task scorers (paired trials, final theta, adaptive summary, raw) read
+  the device-computed columns of the clean task rows in one projection.
+
+The score expressions of each instrument form a literal array of
+(scoreId, score) structs, chosen by a CASE on the instrument and turned
+into rows with ``inline``; NULL scores stay as rows, and a row whose
+instrument has no branch (or fails its condition) yields no rows.
 """
 
 from __future__ import annotations
@@ -14,41 +23,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cogspark import rules
-from cogspark.functions import correct_per_second, scored_item
+from cogspark.functions import correct_per_second, literal_doubles, scored_item
 from cogspark.operators.items import ADM
 
 NARROW = ["study_id", "recordid", "assessmentid", "id", "scoreId", "score"]
 
+STEP_METHODS = ("timed", "item_sum", "calibrated")
+TASK_METHODS = ("paired", "final_theta", "adaptive_summary", "raw")
+
+# Device-computed task columns behind each precomputed method's scores,
+# in the order of the instrument's score names.
+TASK_FIELDS = {
+    "final_theta": ("finalTheta", "finalSE"),
+    "adaptive_summary": tuple(rules.ADAPTIVE_SUMMARY_FIELDS),
+    "raw": ("rawScore",),
+}
+
 
-def _unpivot(df: DataFrame, pairs: list[tuple[Column, str | Column]]) -> DataFrame:
-    """Rows of (scoreId, score) from (condition-free) score expressions."""
-    arr = F.array(*[
-        F.struct((F.lit(name) if isinstance(name, str) else name).alias("scoreId"),
-                 value.cast("double").alias("score"))
-        for value, name in pairs
+def _score_array(pairs: list[tuple[Column, str]]) -> Column:
+    return F.array(*[
+        F.struct(F.lit(name).alias("scoreId"), value.cast("double").alias("score")) for value, name in pairs
     ])
-    return df.select("study_id", "recordid", "assessmentid", "id", F.inline(arr))
 
 
-def _task_rows_of(tasks: DataFrame, ids: list[str]) -> DataFrame:
-    return tasks.where(F.col("assessmentid").isin(ids)).withColumn("id", F.col("steps"))
+def _rows_by_instrument(branches: list[tuple[Column, list[tuple[Column, str]]]]) -> Column:
+    """CASE over (condition, score pairs) branches; NULL when none holds."""
+    expr = None
+    for cond, pairs in branches:
+        arr = _score_array(pairs)
+        expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
+    return expr
 
 
-def _join_task_rows(totals: DataFrame, tasks: DataFrame, table: str) -> DataFrame:
-    """One row per (administration total, matching task row)."""
-    t = tasks.where(F.col("table_name") == table).select(
-        "study_id", "assessmentid", "recordid", F.col("steps").alias("id")
-    )
-    return totals.join(t, ["study_id", "assessmentid", "recordid", "id"], "inner")
+def _instruments(methods: tuple[str, ...], instruments: tuple[str, ...] | None) -> list[rules.Instrument]:
+    return [i for i in rules.INSTRUMENTS
+            if i.method in methods and (instruments is None or i.assessmentid in instruments)]
 
 
-def timed_scores(imputed: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Total seconds, total correct and correct per second (dccs, flanker)."""
+# --- step scorers -------------------------------------------------------------
+
+
+def timed_totals(imputed: DataFrame) -> DataFrame:
+    """Seconds and correct answers per timed administration.
+
+    Repeated answers to an item fold into their mean first.  Only scored
+    items count, but an administration is kept only when it has at least
+    one time and one score on any item.
+    """
     per_item = imputed.groupBy(*ADM, "identifier").agg(
         F.avg("score").alias("mean_score"), F.avg("responseTime").alias("mean_rt")
     )
     scored = scored_item()
-    per_adm = (
+    return (
         per_item.groupBy(*ADM)
         .agg(
             F.count("mean_rt").alias("_n_rt"),
@@ -63,78 +89,111 @@ def timed_scores(imputed: DataFrame, tasks: DataFrame) -> DataFrame:
             F.coalesce(F.col("_correct"), F.lit(0.0)).alias("correct"),
         )
     )
-    joined = _join_task_rows(per_adm, tasks, rules.SHARED)
-    prefix = F.when(F.col("assessmentid") == "dccs", F.lit("dccs")).otherwise(F.lit("flkr"))
-    return _unpivot(joined, [
-        (F.col("seconds"), F.concat(prefix, F.lit("_time"))),
-        (F.col("correct"), F.concat(prefix, F.lit("_score"))),
-        (correct_per_second(F.col("correct"), F.col("seconds")), F.concat(prefix, F.lit("_accuracy"))),
-    ])
+
+
+def step_totals(timed: DataFrame, items: DataFrame) -> DataFrame:
+    """Timed totals and item totals in one table of administrations:
+    (ADM, seconds, correct, total), NULL where a kind does not apply."""
+    return timed.unionByName(items.select(*ADM, "total"), allowMissingColumns=True)
+
+
+def _calibration(total: Column) -> tuple[Column, Column]:
+    """fnameb theta and sd by exact lookup of the raw sum in the fixed
+    table: a literal array indexed by the sum, rounded to 9 places so the
+    order of float additions cannot flip a match.  Fractional or
+    out-of-range sums give NULLs."""
+    r = F.round(total, 9)
+    hit = (r == F.floor(r)) & (r >= 0) & (r < len(rules.FNAME_THETA))
+    idx = F.floor(r).cast("int") + 1
+    theta = F.when(hit, F.element_at(literal_doubles(rules.FNAME_THETA), idx))
+    sd = F.when(hit, F.element_at(literal_doubles(rules.FNAME_SD), idx))
+    return theta, sd
+
+
+def _step_pairs(ins: rules.Instrument) -> list[tuple[Column, str]]:
+    if ins.method == "timed":
+        secs, correct = F.col("seconds"), F.col("correct")
+        return list(zip([secs, correct, correct_per_second(correct, secs)], ins.score_ids))
+    if ins.method == "item_sum":
+        return [(F.col("total"), ins.score_ids[0])]
+    if ins.method == "calibrated":
+        return list(zip(_calibration(F.col("total")), ins.score_ids))
+    raise ValueError(f"{ins.method} is not a step scoring method")
+
+
+def step_scores(totals: DataFrame, tasks: DataFrame, methods: tuple[str, ...] = STEP_METHODS,
+                instruments: tuple[str, ...] | None = None) -> DataFrame:
+    """Narrow scores of the step-scored instruments.
+
+    Totals are tied to their shared-schema task row by an inner join; an
+    administration without a task row gets no score, and one with several
+    identical task rows is counted once per row (copies are already
+    removed from the clean task rows)."""
+    chosen = _instruments(methods, instruments)
+    ids = [i.assessmentid for i in chosen]
+    t = tasks.where((F.col("table_name") == rules.SHARED) & F.col("assessmentid").isin(ids)).select(
+        "study_id", "assessmentid", "recordid", F.col("steps").alias("id")
+    )
+    joined = totals.where(F.col("assessmentid").isin(ids)).join(t, ["study_id", "assessmentid", "recordid", "id"])
+    rows = _rows_by_instrument([(F.col("assessmentid") == i.assessmentid, _step_pairs(i)) for i in chosen])
+    return joined.select(*ADM, F.inline(rows))
+
+
+# --- task scorers -------------------------------------------------------------
+
+
+def _task_branch(ins: rules.Instrument) -> tuple[Column, list[tuple[Column, str]]]:
+    is_ins = F.col("assessmentid") == ins.assessmentid
+    if ins.method == "paired":
+        # Totals only for administrations with both adjacent-pair trials.
+        both = F.col("adjacentPairs1").isNotNull() & F.col("adjacentPairs2").isNotNull()
+        exact = F.coalesce(F.col("exactMatch1"), F.lit(0.0)) + F.coalesce(F.col("exactMatch2"), F.lit(0.0))
+        return is_ins & both, list(zip([F.col("adjacentPairs1") + F.col("adjacentPairs2"), exact], ins.score_ids))
+    return is_ins, list(zip([F.col(f) for f in TASK_FIELDS[ins.method]], ins.score_ids))
+
+
+def task_scores(tasks: DataFrame, methods: tuple[str, ...] = TASK_METHODS,
+                instruments: tuple[str, ...] | None = None) -> DataFrame:
+    """Narrow scores of the instruments whose task row carries them."""
+    chosen = _instruments(methods, instruments)
+    t = tasks.where(F.col("assessmentid").isin([i.assessmentid for i in chosen]))
+    rows = _rows_by_instrument([_task_branch(i) for i in chosen])
+    return t.select("study_id", "recordid", "assessmentid", F.col("steps").alias("id"), F.inline(rows))
+
+
+# --- one method at a time -------------------------------------------------------
+
+
+def timed_scores(imputed: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Total seconds, total correct and correct per second (dccs, flanker)."""
+    return step_scores(timed_totals(imputed), tasks, ("timed",))
 
 
 def item_sum_scores(totals: DataFrame, tasks: DataFrame) -> DataFrame:
     """Sum of scored items (memory-for-sequences, number-match)."""
-    names = {i.assessmentid: i.score_ids[0] for i in rules.instruments_with("item_sum")}
-    t = totals.where(F.col("assessmentid").isin(list(names)))
-    joined = _join_task_rows(t, tasks, rules.SHARED)
-    name = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])[F.col("assessmentid")]
-    return _unpivot(joined, [(F.col("total"), name)])
+    return step_scores(totals, tasks, ("item_sum",))
 
 
 def calibrated_scores(totals: DataFrame, tasks: DataFrame) -> DataFrame:
-    """fnameb theta and sd by exact lookup of the raw sum in the fixed table.
-
-    The 37-entry table is a literal array indexed by the rounded sum, so
-    no join is planned.  Fractional or out-of-range sums give NULLs.
-    """
-    t = totals.where(F.col("assessmentid") == "fnameb")
-    joined = _join_task_rows(t, tasks, rules.SHARED)
-    r = F.round(F.col("total"), 9)
-    hit = (r == F.floor(r)) & (r >= 0) & (r < len(rules.FNAME_THETA))
-    idx = F.floor(r).cast("int") + 1
-    theta = F.when(hit, F.element_at(F.array(*[F.lit(v) for v in rules.FNAME_THETA]), idx))
-    sd = F.when(hit, F.element_at(F.array(*[F.lit(v) for v in rules.FNAME_SD]), idx))
-    return _unpivot(joined, [(theta, "fname_theta"), (sd, "fname_sd")])
+    """fnameb theta and sd from the raw item sum."""
+    return step_scores(totals, tasks, ("calibrated",))
 
 
 def paired_trial_scores(tasks: DataFrame) -> DataFrame:
     """psm totals for task rows with both adjacent-pair trials present."""
-    t = _task_rows_of(tasks, ["psm"]).where(
-        F.col("adjacentPairs1").isNotNull() & F.col("adjacentPairs2").isNotNull()
-    )
-    exact = F.coalesce(F.col("exactMatch1"), F.lit(0.0)) + F.coalesce(F.col("exactMatch2"), F.lit(0.0))
-    return _unpivot(t, [
-        (F.col("adjacentPairs1") + F.col("adjacentPairs2"), "psm.adj.sum"),
-        (exact, "psm.exact.sum"),
-    ])
+    return task_scores(tasks, ("paired",))
 
 
 def final_theta_scores(tasks: DataFrame) -> DataFrame:
     """Device-reported final theta and SE (vocabulary, spelling)."""
-    t = _task_rows_of(tasks, ["vocabulary", "spelling"])
-    prefix = F.when(F.col("assessmentid") == "vocabulary", F.lit("vocab")).otherwise(F.lit("spell"))
-    return _unpivot(t, [
-        (F.col("finalTheta"), F.concat(prefix, F.lit("_theta"))),
-        (F.col("finalSE"), F.concat(prefix, F.lit("_se"))),
-    ])
+    return task_scores(tasks, ("final_theta",))
 
 
 def adaptive_summary_scores(tasks: DataFrame) -> DataFrame:
     """Start/final theta and SE and item count of the adaptive reasoning tests."""
-    ids = {"3DRotationV1": "3drotation_", "ProgressiveMatricesV1": "progressivematrices_"}
-    t = _task_rows_of(tasks, list(ids))
-    prefix = F.when(F.col("assessmentid") == "3DRotationV1", F.lit(ids["3DRotationV1"])).otherwise(
-        F.lit(ids["ProgressiveMatricesV1"])
-    )
-    return _unpivot(t, [(F.col(f), F.concat(prefix, F.lit(f))) for f in rules.ADAPTIVE_SUMMARY_FIELDS])
+    return task_scores(tasks, ("adaptive_summary",))
 
 
 def raw_scores(tasks: DataFrame) -> DataFrame:
     """Device-reported raw score of letter-number-series and verbal reasoning."""
-    t = _task_rows_of(tasks, ["LetterNumberSeriesV1", "VerbalReasoningV1"])
-    name = F.when(F.col("assessmentid") == "LetterNumberSeriesV1", F.lit("letternumberseries_raw")).otherwise(
-        F.lit("verbalreasoning_raw")
-    )
-    return _unpivot(t, [(F.col("rawScore"), name)])
-
-
+    return task_scores(tasks, ("raw",))

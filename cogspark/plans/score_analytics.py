@@ -242,10 +242,11 @@ def score_outliers(rs: DataFrame, k: float = 5.0) -> DataFrame:
     )
 
 
-def missing_scores_report(meta: DataFrame, ready: DataFrame, memberships: DataFrame, tasks: DataFrame,
+def missing_scores_report(ready_meta: DataFrame, memberships: DataFrame, tasks: DataFrame,
                           narrow: DataFrame, scores: DataFrame) -> DataFrame:
-    """First reason each record of a ready study has no score row."""
-    recs = meta.join(ready.select("study_id"), "study_id", "left_semi").select(*REC, "healthcode")
+    """First reason each record of a ready study (``ready_meta`` holds the
+    metadata of ready studies only) has no score row."""
+    recs = ready_meta.select(*REC, "healthcode")
     has_member = (
         recs.join(memberships.select("study_id", "healthcode").distinct(), ["study_id", "healthcode"], "left_semi")
         .select(*REC).distinct().withColumn("_member", F.lit(True))

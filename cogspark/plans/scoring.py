@@ -64,30 +64,43 @@ class ScoringPlan:
         ids = tuple(i.assessmentid for i in rules.INSTRUMENTS if i.method in ("item_sum", "calibrated"))
         return self._get("totals", lambda: items.scored_item_totals(self.item_means(ids), ids))
 
-    # --- narrow scores per method ----------------------------------------
+    @property
+    def timed_totals(self) -> DataFrame:
+        return self._get("timed_totals", lambda: scoring.timed_totals(self.imputed_steps))
+
+    @property
+    def step_totals(self) -> DataFrame:
+        """Timed and item totals of every administration, one table, so
+        the step scorers join the task rows once."""
+        return self._get("step_totals", lambda: scoring.step_totals(self.timed_totals, self.item_totals))
+
+    # --- narrow scores ----------------------------------------------------
     def method_scores(self, method: str) -> DataFrame:
-        tasks = self.ctx.tasks
-        build = {
-            "timed": lambda: scoring.timed_scores(self.imputed_steps, tasks),
-            "item_sum": lambda: scoring.item_sum_scores(self.item_totals, tasks),
-            "calibrated": lambda: scoring.calibrated_scores(self.item_totals, tasks),
-            "paired": lambda: scoring.paired_trial_scores(tasks),
-            "final_theta": lambda: scoring.final_theta_scores(tasks),
-            "adaptive_summary": lambda: scoring.adaptive_summary_scores(tasks),
-            "raw": lambda: scoring.raw_scores(tasks),
-        }[method]
-        return self._get(f"method:{method}", build)
+        """Narrow scores of one scoring method's instruments."""
+        return self._get(f"method:{method}", lambda: self.narrow_scores(
+            tuple(i.assessmentid for i in rules.instruments_with(method))))
 
     def narrow_scores(self, instruments: tuple[str, ...] = rules.SCORED_INSTRUMENTS) -> DataFrame:
-        methods = []
-        for ins in rules.INSTRUMENTS:
-            if ins.assessmentid in instruments and ins.method not in methods:
-                methods.append(ins.method)
-        frames = [self.method_scores(m) for m in methods]
+        """Narrow scores of ``instruments``: at most one step-scored and
+        one task-scored branch, each a single pass over its input."""
+        chosen = [i for i in rules.INSTRUMENTS if i.assessmentid in instruments]
+        if not chosen:
+            raise ValueError(f"no scored instrument among {instruments}")
+        frames = []
+        step = tuple(i.assessmentid for i in chosen if i.method in scoring.STEP_METHODS)
+        if step:
+            timed_only = all(rules.BY_ID[a].method == "timed" for a in step)
+            items_only = not any(rules.BY_ID[a].method == "timed" for a in step)
+            totals = (self.timed_totals if timed_only
+                      else self.item_totals if items_only else self.step_totals)
+            frames.append(scoring.step_scores(totals, self.ctx.tasks, scoring.STEP_METHODS, step))
+        task = tuple(i.assessmentid for i in chosen if i.method in scoring.TASK_METHODS)
+        if task:
+            frames.append(scoring.task_scores(self.ctx.tasks, scoring.TASK_METHODS, task))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out.where(F.col("assessmentid").isin(list(instruments)))
+        return out
 
     # --- attach record context and memberships -----------------------------
     def attach(self, narrow: DataFrame) -> DataFrame:
@@ -125,6 +138,4 @@ class ScoringPlan:
         """
         if check_routes:
             assert_all_routed(self.ctx.routes)
-        ready = self.ctx.ready.select("study_id")
-        narrow = self.narrow_scores().join(ready, "study_id", "left_semi")
-        return self.attach(narrow)
+        return self.attach(self.ctx.keep_ready(self.narrow_scores()))

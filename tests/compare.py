@@ -47,11 +47,11 @@ def multiset(rows, cols, order):
 
 
 def close(a, b) -> bool:
-    """Equal values, with floats equal to a relative 1e-6 (the precision
-    of ``norm``), so a sum whose last digit rounds the other way still
-    matches."""
+    """Equal values, with floats allowed to differ by one unit in the sixth
+    significant digit that ``norm`` keeps, so a sum whose last digit
+    rounds the other way still matches."""
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-12)
+        return math.isclose(a, b, rel_tol=2e-5, abs_tol=1e-12)
     return a == b
 
 

@@ -146,38 +146,61 @@ def score_zscores_within_study(rs: DataFrame) -> DataFrame:
     )
 
 
+# A variance at or below this share of the sum of squares is rounding
+# noise of a constant score, treated as zero.
+ZERO_VARIANCE = 1e-12
+
+
 def cross_score_correlation(rs: DataFrame) -> DataFrame:
     """Pearson r for every pair of the fixed score names, per study.
 
-    Participants are pivoted to one row with a column per score; each
-    pair is then a pair of aggregate expressions over that row set, so no
-    pairs of rows are ever generated.
+    Participants are pivoted to one row with a value per score.  Each row
+    then becomes one vector holding, for every pair (a, b), the six sums
+    Pearson's r needs over participants with both values: 1, a, b, a*a,
+    b*b and a*b (zeros when either is missing).  One ``Summarizer.sum``
+    per study adds the vectors with map-side partial aggregation, so a
+    hot study is split across tasks and no pairs of rows are formed.
     """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
     ids = sorted(rules.ALL_SCORE_IDS)
+    pairs = list(combinations(range(len(ids)), 2))
     per = (
         rs.where(is_finite(F.col("score")))
         .groupBy("study_id", "healthcode")
         .pivot("scoreId", ids)
         .agg(F.avg("score"))
     )
-    aggs = []
-    pairs = list(combinations(ids, 2))
-    for i, (a, b) in enumerate(pairs):
-        ca, cb = F.col(f"`{a}`"), F.col(f"`{b}`")
-        both = ca.isNotNull() & cb.isNotNull()
-        xa, xb = F.when(both, ca), F.when(both, cb)
-        aggs.append(F.count(F.when(both, F.lit(1))).alias(f"n{i}"))
-        aggs.append(F.covar_samp(xa, xb).alias(f"c{i}"))
-        aggs.append((F.stddev_samp(xa) * F.stddev_samp(xb)).alias(f"s{i}"))
-    stats = per.groupBy("study_id").agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(a).alias("score_a"), F.lit(b).alias("score_b"), F.col(f"n{i}").alias("n"),
-                 F.when(F.col(f"s{i}") > 0, F.col(f"c{i}") / F.col(f"s{i}")).alias("r"))
-        for i, (a, b) in enumerate(pairs)
-    ])
-    out = stats.select("study_id", F.inline(rows)).where(F.col("n") > 0)
-    r = F.when(F.col("n") >= 3, F.col("r"))
-    return out.select("study_id", "score_a", "score_b", "n", r.alias("r"))
+    first = ", ".join(str(a) for a, _ in pairs)
+    second = ", ".join(str(b) for _, b in pairs)
+    sums = F.expr(
+        f"flatten(transform(arrays_zip(array({first}), array({second})), q -> "
+        "if(v[q['0']] IS NOT NULL AND v[q['1']] IS NOT NULL, "
+        "array(1D, v[q['0']], v[q['1']], v[q['0']] * v[q['0']], v[q['1']] * v[q['1']], v[q['0']] * v[q['1']]), "
+        "array(0D, 0D, 0D, 0D, 0D, 0D))))"
+    )
+    vec = per.select("study_id", F.array(*[F.col(f"`{c}`").cast("double") for c in ids]).alias("v")).select(
+        "study_id", array_to_vector(sums).alias("sums"))
+    totals = vec.groupBy("study_id").agg(vector_to_array(Summarizer.sum(F.col("sums"))).alias("s"))
+    names = ", ".join("'" + c.replace("'", "\\'") + "'" for c in ids)
+    rows = F.expr(
+        f"transform(arrays_zip(array({first}), array({second})), (q, p) -> named_struct("
+        f"'score_a', array({names})[q['0']], 'score_b', array({names})[q['1']], "
+        "'n', s[6 * p], 'sa', s[6 * p + 1], 'sb', s[6 * p + 2], "
+        "'saa', s[6 * p + 3], 'sbb', s[6 * p + 4], 'sab', s[6 * p + 5]))"
+    )
+    n = F.col("n")
+    var_a = n * F.col("saa") - F.col("sa") * F.col("sa")
+    var_b = n * F.col("sbb") - F.col("sb") * F.col("sb")
+    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
+    ok = (n >= 3) & (var_a > F.lit(ZERO_VARIANCE) * n * F.col("saa")) & (var_b > F.lit(ZERO_VARIANCE) * n * F.col("sbb"))
+    return (
+        totals.select("study_id", F.inline(rows))
+        .where(n > 0)
+        .select("study_id", "score_a", "score_b", F.round(n).cast("long").alias("n"),
+                F.when(ok, cov / F.sqrt(var_a * var_b)).alias("r"))
+    )
 
 
 def retest_change(rs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cogspark import rules
 from cogspark.functions import parse_instant
 from cogspark.operators.records import REC
+from cogspark.operators.sequences import day_bucket, sequence_within_groups
 
 INF = float("inf")
 
@@ -59,22 +60,24 @@ def _order_cols():
 
 
 def participant_score_history(rs: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*_HIST_KEY).orderBy(*_order_cols())
-    prev = F.lag("score").over(w)
-    prev_at = F.lag("start_at").over(w)
-    return (
-        rs.where(F.col("start_at").isNotNull())
-        .select(
-            *_HIST_KEY, "recordid", "start_at", "score",
-            F.row_number().over(w).alias("attempt"),
-            prev.alias("previous_score"),
-            (F.unix_micros("start_at") - F.unix_micros(prev_at)).alias("_dus"),
-        )
-        .select(
-            *_HIST_KEY, "recordid", "start_at", "score", "attempt", "previous_score",
-            (F.col("score") - F.col("previous_score")).alias("change"),
-            (F.col("_dus") / 86_400_000_000.0).alias("days_since_previous"),
-        )
+    """Each participant's attempts per score in time order, with the
+    previous attempt's score and the days since it.
+
+    Positions come from ``sequence_within_groups`` with one bucket per
+    UTC day of the start instant, so a participant (or shared test
+    account) with a very long history is numbered by many tasks, not one.
+    """
+    seq = sequence_within_groups(
+        rs.where(F.col("start_at").isNotNull()),
+        _HIST_KEY, _order_cols(), day_bucket(F.col("start_at")), ["score", "start_at"],
+        position="attempt", previous_prefix="_prev_",
+    )
+    return seq.select(
+        *_HIST_KEY, "recordid", "start_at", "score", "attempt",
+        F.col("_prev_score").alias("previous_score"),
+        (F.col("score") - F.col("_prev_score")).alias("change"),
+        ((F.unix_micros("start_at") - F.unix_micros("_prev_start_at")) / 86_400_000_000.0)
+        .alias("days_since_previous"),
     )
 
 

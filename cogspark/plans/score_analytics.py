@@ -252,13 +252,20 @@ def scores_by_data_group(scores: DataFrame) -> DataFrame:
 
 
 def score_outliers(rs: DataFrame, k: float = 5.0) -> DataFrame:
-    """Scores more than k median absolute deviations from the study median."""
+    """Scores more than k median absolute deviations from the study median.
+
+    Both medians are exact and are taken over distinct values weighted by
+    their counts (``percentile`` with a frequency), so each study's
+    statistics rest on one row per distinct score instead of every
+    record; the per-study result is joined back to the records.
+    """
     fin = is_finite(F.col("score"))
     key = ["study_id", "scoreId"]
-    med = rs.where(fin).groupBy(*key).agg(F.median("score").alias("_med"))
-    dev = rs.where(fin).join(med, key).select(*key, F.abs(F.col("score") - F.col("_med")).alias("_dev"))
-    mad = dev.groupBy(*key).agg(F.median("_dev").alias("_mad"))
-    x = rs.join(med, key, "left").join(mad, key, "left")
+    values = rs.where(fin).groupBy(*key, "score").agg(F.count(F.lit(1)).alias("_n"))
+    med = values.groupBy(*key).agg(F.percentile("score", 0.5, F.col("_n")).alias("_med"))
+    mad = values.join(med, key).groupBy(*key).agg(
+        F.percentile(F.abs(F.col("score") - F.col("_med")), 0.5, F.col("_n")).alias("_mad"))
+    x = rs.join(med.join(mad, key), key, "left")
     d = F.abs(F.col("score") - F.col("_med"))
     inf = F.col("score").isNotNull() & (F.abs(F.col("score")) == F.lit(INF))
     flag = inf | (fin & (F.col("_mad") > 0) & (d > F.lit(k) * F.col("_mad")))

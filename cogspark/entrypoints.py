@@ -299,6 +299,10 @@ def recalibrate_sum_score_table(spark: SparkSession, root: str) -> DataFrame:
     return models.recalibrate_sum_score_table(plan.item_means(("fnameb",)), plan.ctx.tasks)
 
 
+def score_reliability(spark: SparkSession, root: str) -> DataFrame:
+    return models.split_half_reliability(_plan(spark, root).item_means(rules.ITEM_LIST_INSTRUMENTS))
+
+
 def careless_responding_flags(spark: SparkSession, root: str) -> DataFrame:
     return models.careless_responding_flags(_plan(spark, root).imputed_steps)
 

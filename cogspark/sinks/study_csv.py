@@ -13,7 +13,7 @@ reader keeps them apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,8 +54,10 @@ _TYPES = {"participantversion": T.IntegerType(), "score": T.DoubleType()}
 def read_study_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read every study file back with its 1-based line after the header.
 
-    Files are read unsplit (``multiLine``), so one file's rows stay in one
-    task in file order; the row number is then taken per file.
+    Files are read unsplit (``multiLine``), so a file's rows are read in
+    order by one task and get consecutive ids; the line number is the id
+    minus the smallest id of the file, taken from a one-row-per-file
+    aggregate.  No window or sort over a study's rows is needed.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in SCORE_COLUMNS])
     df = (
@@ -67,10 +69,10 @@ def read_study_csv(spark: SparkSession, out_dir: str) -> DataFrame:
         .select(*SCORE_COLUMNS, F.col("_metadata.file_path").alias("_file"),
                 F.monotonically_increasing_id().alias("_pos"))
     )
-    row = F.row_number().over(Window.partitionBy("_file").orderBy("_pos"))
-    return df.select(
+    first = df.groupBy("_file").agg(F.min("_pos").alias("_first"))
+    return df.join(first, "_file").select(
         *[F.col(c).cast(_TYPES[c]).alias(c) if c in _TYPES else F.col(c) for c in SCORE_COLUMNS],
-        row.cast("int").alias("row_in_file"),
+        (F.col("_pos") - F.col("_first") + 1).cast("int").alias("row_in_file"),
     )
 
 

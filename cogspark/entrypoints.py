@@ -177,6 +177,10 @@ def session_battery_completion(spark: SparkSession, root: str) -> DataFrame:
     return reports.session_battery_completion(_meta(spark, root))
 
 
+def administration_duration(spark: SparkSession, root: str) -> DataFrame:
+    return reports.administration_duration(RecordContext(load_exports(spark, root)).tasks)
+
+
 def approx_distinct_participants(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct_participants(_meta(spark, root))
 

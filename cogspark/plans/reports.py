@@ -264,3 +264,35 @@ def item_difficulty(means: DataFrame) -> DataFrame:
         F.avg("mean_score").alias("p_correct"),
         F.countDistinct("study_id").alias("studies"),
     )
+
+
+SHORT_MINUTES = 1.0
+LONG_MINUTES = 60.0
+
+
+def administration_duration(tasks: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long administrations take: minutes from the task row's start to
+    its end date, per study and instrument.
+
+    Rows with an unparsable date are counted apart.  The median is
+    approximate (rank error about 1/accuracy of the rows), so the
+    aggregation state stays bounded however large a study is; counts
+    and shares are exact.
+    """
+    start, end = parse_instant("startDate"), parse_instant("endDate")
+    minutes = (F.unix_micros(end) - F.unix_micros(start)) / 60_000_000.0
+    m = F.col("_minutes")
+    return (
+        tasks.withColumn("_minutes", minutes)
+        .groupBy("study_id", "assessmentid")
+        .agg(
+            F.count(F.lit(1)).alias("administrations"),
+            F.count(m).alias("timed"),
+            F.percentile_approx(m, 0.5, accuracy).alias("median_minutes"),
+            F.count(F.when(m < 0, F.lit(1))).alias("negative"),
+            F.count(F.when((m >= 0) & (m < SHORT_MINUTES), F.lit(1))).alias("under_1_min"),
+            F.count(F.when(m > LONG_MINUTES, F.lit(1))).alias("over_60_min"),
+        )
+        .withColumn("short_share", F.when(F.col("timed") > 0, F.col("under_1_min") / F.col("timed")))
+        .withColumn("long_share", F.when(F.col("timed") > 0, F.col("over_60_min") / F.col("timed")))
+    )

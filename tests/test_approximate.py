@@ -85,3 +85,27 @@ def test_review_sample_sizes_and_repeatability(spark, small):
         assert set(chosen) <= strata[key]
     assert sorted(first) == sorted(again)
     assert sorted(first) != sorted(other)
+
+
+def test_administration_duration_against_brute_force(spark, small):
+    tasks = E.clean_task_rows(spark, small)
+    got = {(r.study_id, r.assessmentid): r for r in reports.administration_duration(tasks).collect()}
+    rows = E.clean_task_rows(spark, small).select(
+        "study_id", "assessmentid", "startDate", "endDate",
+        reports.parse_instant("startDate").alias("s"), reports.parse_instant("endDate").alias("e")).collect()
+    groups = defaultdict(list)
+    counts = defaultdict(int)
+    for r in rows:
+        counts[(r.study_id, r.assessmentid)] += 1
+        if r.s is not None and r.e is not None:
+            groups[(r.study_id, r.assessmentid)].append((r.e - r.s).total_seconds() / 60)
+    assert set(got) == set(counts)
+    for key, r in got.items():
+        values = groups[key]
+        assert r.administrations == counts[key]
+        assert r.timed == len(values)
+        assert r.negative == sum(1 for v in values if v < 0)
+        assert r.over_60_min == sum(1 for v in values if v > 60)
+        if values:
+            assert any(math.isclose(r.median_minutes, v, rel_tol=1e-9, abs_tol=1e-9) for v in values)
+            assert _rank_ok(sorted(values), min(values, key=lambda v: abs(v - r.median_minutes)), 0.5)

@@ -181,6 +181,16 @@ def administration_duration(spark: SparkSession, root: str) -> DataFrame:
     return reports.administration_duration(RecordContext(load_exports(spark, root)).tasks)
 
 
+def item_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    plan = _plan(spark, root)
+    return reports.item_drift_by_month(plan.item_means(rules.ITEM_LIST_INSTRUMENTS), plan.ctx.tasks)
+
+
+def device_timing_bias(spark: SparkSession, root: str) -> DataFrame:
+    plan = _plan(spark, root)
+    return reports.device_timing_bias(plan.step_times, plan.ctx.metadata)
+
+
 def approx_distinct_participants(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct_participants(_meta(spark, root))
 

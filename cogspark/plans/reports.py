@@ -296,3 +296,51 @@ def administration_duration(tasks: DataFrame, accuracy: int = 10000) -> DataFram
         .withColumn("short_share", F.when(F.col("timed") > 0, F.col("under_1_min") / F.col("timed")))
         .withColumn("long_share", F.when(F.col("timed") > 0, F.col("over_60_min") / F.col("timed")))
     )
+
+
+def item_drift_by_month(means: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Share correct per scored item and calendar month of testing, beside
+    the item's share over all months, to catch items whose difficulty
+    drifts (after an app release, say).
+
+    The month is the UTC month of the task row's start date; an
+    administration is counted once per matching task row.  The overall
+    share is a second aggregate per item joined back, so no window spans
+    an item's rows.
+    """
+    t = tasks.where(F.col("table_name") == rules.SHARED).select(
+        "study_id", "assessmentid", "recordid", F.col("steps").alias("id"),
+        utc_month(parse_instant("startDate")).alias("month"),
+    ).where(F.col("month").isNotNull())
+    m = means.where(
+        F.col("assessmentid").isin(list(rules.ITEM_LIST_INSTRUMENTS)) & F.col("mean_score").isNotNull()
+        & scored_item()
+    )
+    joined = m.join(t, ["study_id", "assessmentid", "recordid", "id"])
+    per_month = joined.groupBy("assessmentid", "identifier", "month").agg(
+        F.count(F.lit(1)).alias("administrations"), F.avg("mean_score").alias("p_correct"))
+    overall = joined.groupBy("assessmentid", "identifier").agg(F.avg("mean_score").alias("p_correct_all"))
+    return per_month.join(overall, ["assessmentid", "identifier"]).withColumn(
+        "drift", F.col("p_correct") - F.col("p_correct_all"))
+
+
+def device_timing_bias(step_times: DataFrame, meta: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Measured reaction times per timed instrument, device model and
+    operating system (as reported on upload).
+
+    A record's device is the smallest of its metadata values, so repeated
+    deliveries never multiply its steps.  The median is approximate
+    (rank error about 1/accuracy), keeping the state bounded for a popular
+    device; counts and means are exact.
+    """
+    info = meta.groupBy(*REC).agg(F.min("deviceInfo").alias("_device"))
+    parts = F.split(F.col("_device"), ";", -1)
+    device = info.select(
+        *REC, F.trim(parts.getItem(0)).alias("model"), F.when(F.size(parts) > 1, F.trim(parts.getItem(1))).alias("os"))
+    measured = step_times.where((F.col("rt_status") == "measured") & F.col("rt_ms").isNotNull())
+    return measured.join(device, REC, "left").groupBy("assessmentid", "model", "os").agg(
+        F.countDistinct("study_id", "recordid").alias("records"),
+        F.count(F.lit(1)).alias("steps"),
+        F.avg("rt_ms").alias("mean_ms"),
+        F.percentile_approx("rt_ms", 0.5, accuracy).cast("double").alias("approx_median_ms"),
+    )

@@ -2,7 +2,7 @@
 
 from cogspark import rules
 from cogspark.operators.items_sql import ITEM_SCORE_MEANS_SQL, scored_items_values
-from cogspark.operators.records_sql import ASSEMBLE_RECORDS_SQL, DEDUP_METADATA_SQL, in_list
+from cogspark.operators.records_sql import ASSEMBLE_RECORDS_SQL, CLEAN_TASK_ROWS_SQL, DEDUP_METADATA_SQL, in_list
 from cogspark.operators.timing_sql import STEP_REACTION_TIMES_SQL, parse_instant_sql
 
 _M = f"m AS ({DEDUP_METADATA_SQL})"
@@ -155,3 +155,21 @@ FROM i JOIN si ON i.assessmentid = si.assessmentid AND i.identifier = si.identif
 WHERE i.mean_score IS NOT NULL AND i.assessmentid IN {in_list(rules.ITEM_LIST_INSTRUMENTS)}
 GROUP BY ALL
 """
+
+ITEM_DRIFT_BY_MONTH_SQL = f"""
+WITH i AS ({ITEM_SCORE_MEANS_SQL}), si AS ({scored_items_values()}),
+t AS (SELECT study_id, assessmentid, recordid, steps AS id,
+             CAST(date_trunc('month', {_utc_date(parse_instant_sql("startDate"))}) AS DATE) AS month
+      FROM ({CLEAN_TASK_ROWS_SQL}) c WHERE table_name = 'task_results'),
+j AS (SELECT i.assessmentid, i.identifier, t.month, i.mean_score
+      FROM i JOIN si ON i.assessmentid = si.assessmentid AND i.identifier = si.identifier
+      JOIN t ON i.study_id = t.study_id AND i.assessmentid = t.assessmentid AND i.recordid = t.recordid
+            AND i.id = t.id
+      WHERE i.mean_score IS NOT NULL AND t.month IS NOT NULL
+            AND i.assessmentid IN {in_list(rules.ITEM_LIST_INSTRUMENTS)}),
+pm AS (SELECT assessmentid, identifier, month, COUNT(*) AS administrations, AVG(mean_score) AS p_correct
+       FROM j GROUP BY ALL),
+o AS (SELECT assessmentid, identifier, AVG(mean_score) AS p_correct_all FROM j GROUP BY ALL)
+SELECT pm.*, o.p_correct_all, pm.p_correct - o.p_correct_all AS drift
+FROM pm JOIN o USING (assessmentid, identifier)
+"""

@@ -109,3 +109,30 @@ def test_administration_duration_against_brute_force(spark, small):
         if values:
             assert any(math.isclose(r.median_minutes, v, rel_tol=1e-9, abs_tol=1e-9) for v in values)
             assert _rank_ok(sorted(values), min(values, key=lambda v: abs(v - r.median_minutes)), 0.5)
+
+
+def test_device_timing_bias_against_brute_force(spark, small):
+    plan = ScoringPlan(load_exports(spark, small))
+    got = {(r.assessmentid, r.model, r.os): r
+           for r in reports.device_timing_bias(plan.step_times, plan.ctx.metadata).collect()}
+    device = {}
+    for r in plan.ctx.metadata.collect():
+        key = (r.study_id, r.assessmentid, r.recordid)
+        if r.deviceInfo is not None and (key not in device or r.deviceInfo < device[key]):
+            device[key] = r.deviceInfo
+        device.setdefault(key, None)
+    groups = defaultdict(list)
+    records = defaultdict(set)
+    for r in plan.step_times.where("rt_status = 'measured' AND rt_ms IS NOT NULL").collect():
+        info = device.get((r.study_id, r.assessmentid, r.recordid))
+        parts = info.split(";") if info is not None else None
+        model = parts[0].strip() if parts else None
+        os_ = parts[1].strip() if parts and len(parts) > 1 else None
+        groups[(r.assessmentid, model, os_)].append(float(r.rt_ms))
+        records[(r.assessmentid, model, os_)].add((r.study_id, r.recordid))
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        r = got[key]
+        assert r.steps == len(values) and r.records == len(records[key])
+        assert math.isclose(r.mean_ms, sum(values) / len(values), rel_tol=1e-9)
+        assert _rank_ok(values, r.approx_median_ms, 0.5)

@@ -257,6 +257,10 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sa.approx_score_quantiles(sa.latest_scores_per_participant(_record_scores(spark, root)))
 
 
+def study_score_trends(spark: SparkSession, root: str) -> DataFrame:
+    return sa.study_score_trends(_record_scores(spark, root))
+
+
 def score_zscores_within_study(spark: SparkSession, root: str) -> DataFrame:
     return sa.score_zscores_within_study(_record_scores(spark, root))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cogspark import rules
 from cogspark.functions import parse_instant
+from cogspark.functions.time import utc_month
 from cogspark.operators.records import REC
 from cogspark.operators.sequences import day_bucket, sequence_within_groups
 
@@ -136,6 +137,23 @@ def approx_score_quantiles(latest: DataFrame, accuracy: int = 10000) -> DataFram
     ).select("scoreId", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(_QNAMES)], "mean")
 
 
+def study_score_trends(rs: DataFrame) -> DataFrame:
+    """Monthly mean and spread of every score per study (UTC month of the
+    start date, finite scores only), with the records and participants
+    behind each, to watch for shifts after protocol or app changes."""
+    fin = is_finite(F.col("score"))
+    return (
+        rs.where(F.col("start_at").isNotNull() & fin)
+        .groupBy("study_id", "scoreId", utc_month(F.col("start_at")).alias("month"))
+        .agg(
+            F.countDistinct("recordid").alias("records"),
+            F.countDistinct("healthcode").alias("participants"),
+            F.avg("score").alias("mean"),
+            F.stddev_samp("score").alias("sd"),
+        )
+    )
+
+
 def score_zscores_within_study(rs: DataFrame) -> DataFrame:
     fin = is_finite(F.col("score"))
     stats = rs.groupBy("study_id", "scoreId").agg(

@@ -153,3 +153,12 @@ WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.study_id = k.study_id AND s.assessment
                     AND s.recordid = k.recordid)
 """
 
+
+STUDY_SCORE_TRENDS_SQL = f"""
+WITH {_RS}
+SELECT study_id, scoreId, CAST(date_trunc('month', CAST(timezone('UTC', start_at) AS DATE)) AS DATE) AS month,
+       COUNT(DISTINCT recordid) AS records, COUNT(DISTINCT healthcode) AS participants, AVG(score) AS mean,
+       STDDEV_SAMP(score) AS sd
+FROM rs WHERE start_at IS NOT NULL AND {_FIN}
+GROUP BY ALL
+"""

@@ -167,14 +167,23 @@ class UnroutedInstrumentError(RuntimeError):
     """A ready study names an instrument that has no task dataset."""
 
 
-def assert_all_routed(routes: DataFrame) -> None:
+def unrouted_records(metadata: DataFrame, ready: DataFrame, condition=None) -> DataFrame:
+    """(study_id, assessmentid) of ready-study records whose instrument has
+    no task dataset: a filtered scan, with no aggregation."""
+    routed = F.coalesce(F.col("assessmentid").isin(list(rules.ROUTED_INSTRUMENTS)), F.lit(False))
+    return keep_ready(metadata, ready, condition).where(~routed).select("study_id", "assessmentid")
+
+
+def assert_all_routed(unrouted: DataFrame) -> None:
     """Fail before anything is written when an instrument has no route.
 
-    Only the first few offending rows reach the driver.
+    ``unrouted`` holds (study_id, assessmentid) rows, such as those of
+    ``unrouted_records`` or the unrouted rows of ``instrument_routes``.
+    The scan stops at the first 20 rows, and only those reach the driver.
     """
-    bad = routes.where(~F.col("routed")).select("study_id", "assessmentid").limit(20).collect()
+    bad = unrouted.select("study_id", "assessmentid").limit(20).collect()
     if bad:
-        names = ", ".join(f"{r.study_id}/{r.assessmentid}" for r in bad)
+        names = ", ".join(sorted({f"{r.study_id}/{r.assessmentid}" for r in bad}))
         raise UnroutedInstrumentError(f"instruments without a task dataset: {names}")
 
 
@@ -244,6 +253,11 @@ class RecordContext:
     def keep_ready(self, df: DataFrame) -> DataFrame:
         return keep_ready(df, self.ready, self.ready_filter)
 
+    @property
+    def unrouted(self) -> DataFrame:
+        return self._get("unrouted", lambda: unrouted_records(self.ex.record_metadata, self.ready,
+                                                              self.ready_filter))
+
     @property
     def routes(self) -> DataFrame:
         return self._get("routes", lambda: instrument_routes(self.ex.record_metadata, self.ready,

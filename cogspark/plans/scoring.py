@@ -132,10 +132,10 @@ class ScoringPlan:
     def score_studies(self, check_routes: bool = True) -> DataFrame:
         """All scores of every ready study.
 
-        With ``check_routes`` the instrument routes are verified first (a
-        small aggregate) and an unrouted instrument raises before any
-        output is produced.
+        With ``check_routes`` the instruments of ready studies are checked
+        first (a filtered scan that stops at the first offending rows), and
+        an unrouted instrument raises before any output is produced.
         """
         if check_routes:
-            assert_all_routed(self.ctx.routes)
+            assert_all_routed(self.ctx.unrouted)
         return self.attach(self.ctx.keep_ready(self.narrow_scores()))

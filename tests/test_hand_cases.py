@@ -169,3 +169,23 @@ def test_statuses_and_changed_memberships_multiply_rows(spark):
     assert out.count() == 8
     assert {r.dataGroups for r in out.collect()} == {"a", "b"}
     assert {r.taskStatus for r in out.collect()} == {"finished", "resumed"}
+
+
+def test_unrouted_instrument_stops_scoring(spark):
+    meta = {"recordid": "r1", "assessmentid": "no-such-test", "year": 2024, "month": 1, "day": 1,
+            "healthcode": "h1", "study_id": "s1"}
+    ex = exports(
+        spark,
+        studies=[{"id": "p1", "studyId": "s1", "name": "Study one"}],
+        study_locations=[{"projectId": "p1", "participantVersionsId": "pv", "parquetFolderId": "pq"}],
+        participant_versions=[{"healthCode": "h1", "participantVersion": 1, "studyMemberships": "|s1=x:s1|",
+                               "study_id": "s1"}],
+        record_metadata=[meta, {**meta, "recordid": "r2", "assessmentid": "vocabulary"}],
+    )
+    with pytest.raises(records.UnroutedInstrumentError, match="s1/no-such-test"):
+        ScoringPlan(ex).score_studies()
+    # The same record in a study that is not ready (no location) is ignored.
+    ex = exports(spark, studies=[{"id": "p1", "studyId": "s1", "name": "Study one"}],
+                 participant_versions=[{"healthCode": "h1", "participantVersion": 1, "study_id": "s1"}],
+                 record_metadata=[meta])
+    assert ScoringPlan(ex).score_studies().count() == 0

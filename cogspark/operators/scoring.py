@@ -64,7 +64,8 @@ def _instruments(methods: tuple[str, ...], instruments: tuple[str, ...] | None)
 
 
 def timed_totals(imputed: DataFrame) -> DataFrame:
-    """Seconds and correct answers per timed administration.
+    """Seconds and correct answers per timed administration, from steps
+    whose response times are already rebuilt.
 
     Repeated answers to an item fold into their mean first.  Only scored
     items count, but an administration is kept only when it has at least
@@ -73,28 +74,45 @@ def timed_totals(imputed: DataFrame) -> DataFrame:
     per_item = imputed.groupBy(*ADM, "identifier").agg(
         F.avg("score").alias("mean_score"), F.avg("responseTime").alias("mean_rt")
     )
-    scored = scored_item()
-    return (
-        per_item.groupBy(*ADM)
-        .agg(
-            F.count("mean_rt").alias("_n_rt"),
-            F.count("mean_score").alias("_n_score"),
-            F.sum(F.when(scored, F.col("mean_rt"))).alias("_time_ms"),
-            F.sum(F.when(scored, F.col("mean_score"))).alias("_correct"),
-        )
-        .where((F.col("_n_rt") > 0) & (F.col("_n_score") > 0))
-        .select(
-            *ADM,
-            (F.coalesce(F.col("_time_ms"), F.lit(0.0)) / 1000.0).alias("seconds"),
-            F.coalesce(F.col("_correct"), F.lit(0.0)).alias("correct"),
-        )
-    )
+    return _totals(per_item).where(F.col("seconds").isNotNull()).drop("total")
+
 
+def step_totals(means: DataFrame, filled: DataFrame) -> DataFrame:
+    """Totals of every step-scored administration in one pass:
+    (ADM, seconds, correct) for timed instruments, (ADM, total) for the
+    item-list ones, NULL where a kind does not apply.
+
+    ``means`` are the item means (repeats folded) of all step-scored
+    instruments; a timed item's rebuilt time is joined to its mean.
+    Every copy of a step carries the same rebuilt time, so this equals
+    averaging rebuilt step rows, but the join sees one row per item
+    instead of every delivered step, and the steps are scanned and
+    shuffled once for both kinds of instrument.
+    """
+    rt = filled.select(*ADM, F.col("stepIdentifier").alias("identifier"), F.col("rt_final").alias("mean_rt"))
+    return _totals(means.join(rt, ADM + ["identifier"], "left"))
 
-def step_totals(timed: DataFrame, items: DataFrame) -> DataFrame:
-    """Timed totals and item totals in one table of administrations:
-    (ADM, seconds, correct, total), NULL where a kind does not apply."""
-    return timed.unionByName(items.select(*ADM, "total"), allowMissingColumns=True)
+
+def _totals(per_item: DataFrame) -> DataFrame:
+    scored = scored_item()
+    timed = F.col("assessmentid").isin(list(rules.TIMED_INSTRUMENTS))
+    agg = per_item.groupBy(*ADM).agg(
+        F.count("mean_rt").alias("_n_rt"),
+        F.count("mean_score").alias("_n_score"),
+        F.sum(F.when(scored, F.col("mean_rt"))).alias("_time_ms"),
+        F.sum(F.when(scored, F.col("mean_score"))).alias("_correct"),
+    )
+    # Timed administrations need a time and a score; item-list ones any
+    # answered item (an administration answered only on practice items
+    # totals 0).
+    keep = F.when(timed, (F.col("_n_rt") > 0) & (F.col("_n_score") > 0)).otherwise(F.col("_n_score") > 0)
+    correct = F.coalesce(F.col("_correct"), F.lit(0.0))
+    return agg.where(keep).select(
+        *ADM,
+        F.when(timed, F.coalesce(F.col("_time_ms"), F.lit(0.0)) / 1000.0).alias("seconds"),
+        F.when(timed, correct).alias("correct"),
+        F.when(~timed, correct).alias("total"),
+    )
 
 
 def _calibration(total: Column) -> tuple[Column, Column]:

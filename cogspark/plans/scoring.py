@@ -64,15 +64,12 @@ class ScoringPlan:
         ids = tuple(i.assessmentid for i in rules.INSTRUMENTS if i.method in ("item_sum", "calibrated"))
         return self._get("totals", lambda: items.scored_item_totals(self.item_means(ids), ids))
 
-    @property
-    def timed_totals(self) -> DataFrame:
-        return self._get("timed_totals", lambda: scoring.timed_totals(self.imputed_steps))
-
     @property
     def step_totals(self) -> DataFrame:
-        """Timed and item totals of every administration, one table, so
-        the step scorers join the task rows once."""
-        return self._get("step_totals", lambda: scoring.step_totals(self.timed_totals, self.item_totals))
+        """Totals of every step-scored administration (timed and item
+        list) from one scan and one aggregation of the item steps."""
+        ids = tuple(i.assessmentid for i in rules.INSTRUMENTS if i.method in scoring.STEP_METHODS)
+        return self._get("step_totals", lambda: scoring.step_totals(self.item_means(ids), self.filled_times))
 
     # --- narrow scores ----------------------------------------------------
     def method_scores(self, method: str) -> DataFrame:
@@ -89,11 +86,7 @@ class ScoringPlan:
         frames = []
         step = tuple(i.assessmentid for i in chosen if i.method in scoring.STEP_METHODS)
         if step:
-            timed_only = all(rules.BY_ID[a].method == "timed" for a in step)
-            items_only = not any(rules.BY_ID[a].method == "timed" for a in step)
-            totals = (self.timed_totals if timed_only
-                      else self.item_totals if items_only else self.step_totals)
-            frames.append(scoring.step_scores(totals, self.ctx.tasks, scoring.STEP_METHODS, step))
+            frames.append(scoring.step_scores(self.step_totals, self.ctx.tasks, scoring.STEP_METHODS, step))
         task = tuple(i.assessmentid for i in chosen if i.method in scoring.TASK_METHODS)
         if task:
             frames.append(scoring.task_scores(self.ctx.tasks, scoring.TASK_METHODS, task))

@@ -97,18 +97,25 @@ class ScoringPlan:
 
     # --- attach record context and memberships -----------------------------
     def attach(self, narrow: DataFrame) -> DataFrame:
-        """Join narrow scores to records (REC) and memberships (study,
-        healthcode).  Inner joins; every match multiplies rows."""
+        """Join narrow scores to their record context and participant
+        memberships.  Inner joins; every match multiplies rows.
+
+        Records meet memberships first, on (study, healthcode): that join
+        sees one row per record, so a shared test account that owns many
+        records skews a record-level join (which adaptive execution can
+        split), not one over every score row.  The scores then join the
+        result on the record key, which no single participant dominates.
+        """
         recs = self.ctx.records.select(
             *REC, "healthcode", "deviceInfo", "startDate", "endDate", "participantversion", "clientinfo",
             "sessionguid", "taskStatus", "sessionstarteventid",
         )
         mem = self.ctx.memberships.select("study_id", "healthcode", "dataGroups", "study_reference",
                                           "participant_id")
+        context = recs.join(mem, ["study_id", "healthcode"], "inner")
         return (
             narrow.select(*REC, "scoreId", "score")
-            .join(recs, REC, "inner")
-            .join(mem, ["study_id", "healthcode"], "inner")
+            .join(context, REC, "inner")
             .select(
                 *[
                     F.col(c).cast("string").alias(c) if c in ("participant_id", "sessionguid") else F.col(c)

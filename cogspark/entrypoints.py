@@ -269,6 +269,10 @@ def cross_score_correlation(spark: SparkSession, root: str) -> DataFrame:
     return sa.cross_score_correlation(_record_scores(spark, root))
 
 
+def practice_effect_by_interval(spark: SparkSession, root: str) -> DataFrame:
+    return sa.practice_effect_by_interval(sa.participant_score_history(_record_scores(spark, root)))
+
+
 def retest_change(spark: SparkSession, root: str) -> DataFrame:
     return sa.retest_change(_record_scores(spark, root))
 

@@ -256,6 +256,31 @@ def retest_change(rs: DataFrame) -> DataFrame:
     )
 
 
+# Upper bounds (days, exclusive) and labels of the retest intervals.
+INTERVALS = ((1, "same day"), (8, "1-7 days"), (31, "8-30 days"), (91, "31-90 days"), (366, "91-365 days"))
+
+
+def practice_effect_by_interval(history: DataFrame) -> DataFrame:
+    """Mean first-to-second change per score, by the time between the two
+    attempts, to see how fast practice effects fade.
+
+    Uses each participant's second attempt (finite change only).  Both
+    steps are aggregates over the bucketed history, so no participant or
+    score is gathered into one task.
+    """
+    days = F.col("days_since_previous")
+    label = None
+    for bound, name in INTERVALS:
+        label = F.when(days < bound, name) if label is None else label.when(days < bound, name)
+    label = label.otherwise("over a year")
+    return (
+        history.where((F.col("attempt") == 2) & is_finite(F.col("change")))
+        .groupBy("scoreId", label.alias("interval"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("change").alias("mean_change"),
+             F.stddev_samp("change").alias("sd_change"))
+    )
+
+
 def scores_by_data_group(scores: DataFrame) -> DataFrame:
     dg = F.col("dataGroups")
     parts = F.filter(F.transform(F.split(dg, ",", -1), lambda x: F.trim(x)), lambda x: x != "")

@@ -162,3 +162,17 @@ SELECT study_id, scoreId, CAST(date_trunc('month', CAST(timezone('UTC', start_at
 FROM rs WHERE start_at IS NOT NULL AND {_FIN}
 GROUP BY ALL
 """
+
+PRACTICE_EFFECT_BY_INTERVAL_SQL = f"""
+WITH h AS ({PARTICIPANT_SCORE_HISTORY_SQL}),
+b AS (SELECT scoreId, change,
+             CASE WHEN days_since_previous < 1 THEN 'same day'
+                  WHEN days_since_previous < 8 THEN '1-7 days'
+                  WHEN days_since_previous < 31 THEN '8-30 days'
+                  WHEN days_since_previous < 91 THEN '31-90 days'
+                  WHEN days_since_previous < 366 THEN '91-365 days'
+                  ELSE 'over a year' END AS interval
+      FROM h WHERE attempt = 2 AND change IS NOT NULL AND NOT isnan(change) AND NOT isinf(change))
+SELECT scoreId, interval, COUNT(*) AS n, AVG(change) AS mean_change, STDDEV_SAMP(change) AS sd_change
+FROM b GROUP BY ALL
+"""

@@ -25,7 +25,7 @@ LAZY_QUERIES = [
     "administration_duration", "score_reliability", "record_scores", "score_summary_by_study",
     "study_score_trends", "participant_score_history", "latest_scores_per_participant", "participant_wide_scores",
     "score_norms", "approx_score_quantiles", "score_zscores_within_study", "cross_score_correlation",
-    "retest_change", "scores_by_data_group", "score_outliers", "missing_scores_report",
+    "retest_change", "practice_effect_by_interval", "scores_by_data_group", "score_outliers", "missing_scores_report",
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",

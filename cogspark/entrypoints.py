@@ -191,6 +191,10 @@ def device_timing_bias(spark: SparkSession, root: str) -> DataFrame:
     return reports.device_timing_bias(plan.step_times, plan.ctx.metadata)
 
 
+def score_ceiling_floor(spark: SparkSession, root: str) -> DataFrame:
+    return reports.score_ceiling_floor(_plan(spark, root).step_totals)
+
+
 def approx_distinct_participants(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct_participants(_meta(spark, root))
 

@@ -344,3 +344,29 @@ def device_timing_bias(step_times: DataFrame, meta: DataFrame, accuracy: int = 1
         F.avg("rt_ms").alias("mean_ms"),
         F.percentile_approx("rt_ms", 0.5, accuracy).cast("double").alias("approx_median_ms"),
     )
+
+
+def score_ceiling_floor(totals: DataFrame) -> DataFrame:
+    """Floor and ceiling effects of the item-list instruments per study:
+    the share of administrations that scored no listed item correct, and
+    of those that scored every listed item correct.
+
+    ``totals`` are the step totals of the scoring plan (correct answers for
+    timed instruments, the item sum for the others).  The maximum is the
+    length of the instrument's item list.
+    """
+    sizes = ", ".join(f"'{i.assessmentid}', {len(i.items)}" for i in rules.INSTRUMENTS if i.items)
+    score = F.coalesce(F.col("total"), F.col("correct"))
+    top = F.expr(f"map({sizes})")[F.col("assessmentid")]
+    return (
+        totals.where(F.col("assessmentid").isin(list(rules.ITEM_LIST_INSTRUMENTS)) & score.isNotNull())
+        .groupBy("study_id", "assessmentid")
+        .agg(
+            F.count(F.lit(1)).alias("administrations"),
+            F.count(F.when(score <= 0, F.lit(1))).alias("at_floor"),
+            F.count(F.when(score >= top, F.lit(1))).alias("at_ceiling"),
+            F.first(top).alias("max_score"),
+        )
+        .withColumn("floor_share", F.col("at_floor") / F.col("administrations"))
+        .withColumn("ceiling_share", F.col("at_ceiling") / F.col("administrations"))
+    )

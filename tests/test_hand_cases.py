@@ -189,3 +189,24 @@ def test_unrouted_instrument_stops_scoring(spark):
                  participant_versions=[{"healthCode": "h1", "participantVersion": 1, "study_id": "s1"}],
                  record_metadata=[meta])
     assert ScoringPlan(ex).score_studies().count() == 0
+
+
+def test_ceiling_and_floor_of_item_sums(spark):
+    from cogspark.plans import reports
+
+    mfs = rules.MFS_ITEMS
+    rec = {"study_id": "s1", "assessmentid": "memory-for-sequences"}
+    steps, tasks = [], []
+    # r1 answers every listed item right, r2 all wrong, r3 half right,
+    # r4 only a practice step (a total of 0).
+    answers = {"r1": [1.0] * len(mfs), "r2": [0.0] * len(mfs), "r3": [1.0, 0.0] * (len(mfs) // 2)}
+    for k, (rid, xs) in enumerate(answers.items()):
+        steps += [{**rec, "recordid": rid, "id": k, "index": j, "identifier": mfs[j], "score": x}
+                  for j, x in enumerate(xs)]
+        tasks.append({**TASK, **rec, "recordid": rid, "steps": k})
+    steps.append({**rec, "recordid": "r4", "id": 9, "index": 0, "identifier": "practice", "score": 1.0})
+    tasks.append({**TASK, **rec, "recordid": "r4", "steps": 9})
+    plan = ScoringPlan(exports(spark, step_responses=steps, task_results=tasks))
+    row = reports.score_ceiling_floor(plan.step_totals).first()
+    assert (row.administrations, row.at_floor, row.at_ceiling, row.max_score) == (4, 2, 1, len(mfs))
+    assert row.ceiling_share == 0.25

@@ -22,7 +22,7 @@ LAZY_QUERIES = [
     "session_battery_completion", "approx_distinct_participants", "sample_records_for_review",
     "unscored_instrument_steps", "reaction_time_status_counts", "item_response_time_stats",
     "approx_item_rt_medians", "clock_skew_events", "item_difficulty", "item_drift_by_month", "device_timing_bias",
-    "administration_duration", "score_reliability", "record_scores", "score_summary_by_study",
+    "administration_duration", "score_reliability", "score_ceiling_floor", "record_scores", "score_summary_by_study",
     "study_score_trends", "participant_score_history", "latest_scores_per_participant", "participant_wide_scores",
     "score_norms", "approx_score_quantiles", "score_zscores_within_study", "cross_score_correlation",
     "retest_change", "practice_effect_by_interval", "scores_by_data_group", "score_outliers", "missing_scores_report",

@@ -1,153 +1,134 @@
-"""Byte-level BPE encoding and decoding with DataFrame functions.
-
-A text is cut into words by the tokenizer's split pattern. Each word
-starts as one token per byte, and a fold merges, step by step, the
-adjacent pair whose joined bytes have the lowest rank (the leftmost of
-equals) until no pair has one. Decoding looks up each id's bytes and
-joins them.
-
-The rank map and the words that texts use most are literals in the plan,
-hashed into buckets so that a lookup compares a few keys only. Both have a
-fixed largest size. The frequent words are chosen from a bounded sample of
-documents and folded once each; any other word is folded where it stands.
-They affect time only, never ids, and no text leaves its row, so the plan
-has no shuffle.
-
-A run of k bytes without a break costs about k * k / 2 steps; ordinary
-words have under 30.
+"""Byte-level BPE encoding and decoding.
+
+A text is cut into words by the tokenizer's split pattern. Each distinct
+word of a task is encoded once: it starts as one token per byte, and the
+adjacent pair whose joined bytes have the lowest rank merges (the leftmost
+of equals) until no pair has a rank. Decoding joins the bytes of the ids.
+
+Texts stay in their rows, so there is no shuffle. The rank table is
+broadcast; its size is the vocabulary's. A task remembers a bounded number
+of words. A null text counts as empty and has no tokens.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable
+import heapq
+from array import array
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# The split pattern of the rank files, with the white space of Unicode spelled out: \s means ASCII to the JVM.
-WHITE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+"
-                 rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-MERGE_BUCKETS = 1 << 17
-WORD_BUCKETS = 1 << 18
+# The split pattern that belongs to the rank files.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+REMEMBERED_WORDS = 400_000
+LONG_WORD = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ranks of a rank file on the driver (one "base64 rank" per line)."""
     with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
-
-
-def _let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), then)[0]
-
-
-def _bucketed(rows: DataFrame, bucket: Column, buckets: int, key: str, value: str) -> Column:
-    """Literal array of ``buckets`` small maps from ``key`` to ``value``."""
-    maps = rows.groupBy(bucket.alias("bucket")).agg(
-        F.collect_list(F.struct(key, value)).alias("entries"))
-    full = rows.sparkSession.range(buckets).withColumnRenamed("id", "bucket").join(maps, "bucket", "left")
-    return full.agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", "entries"))), 
-                                lambda x: F.map_from_entries(x["entries"])).alias("buckets")).scalar()
-
-
-def _pair(left: Column, right: Column) -> Column:
-    return left.cast("long") * (1 << 32) + right
-
-
-def _merge_bucket(left: Column, right: Column) -> Column:
-    return (left * 40503 + right).bitwiseAND(MERGE_BUCKETS - 1)
-
-
-def _word_bucket(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(WORD_BUCKETS - 1)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
+    if missing := [b for b in range(256) if bytes([b]) not in ranks]:
+        raise ValueError(f"the rank table lacks {len(missing)} single bytes")
+    return ranks
+
+
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one word."""
+    if len(word) > LONG_WORD:
+        return _merge_long_word(word, ranks)
+    none = 1 << 60
+    parts = [word[i:i + 1] for i in range(len(word))]
+    pairs = [ranks.get(word[i:i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (best := min(pairs)) < none:
+        at = pairs.index(best)
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        del pairs[at]
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+    return [ranks[p] for p in parts]
+
+
+def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same with a queue of pairs, for runs of any length without a break."""
+    size = len(word)
+    end = list(range(1, size + 1))
+    before = list(range(-1, size - 1))
+    queue: list[tuple[int, int, int]] = []
+
+    def offer(at: int) -> None:
+        if at >= 0 and end[at] < size and (rank := ranks.get(word[at:end[end[at]]])) is not None:
+            heapq.heappush(queue, (rank, at, end[end[at]]))
+
+    for at in range(size - 1):
+        offer(at)
+    while queue:
+        _, at, stop = heapq.heappop(queue)
+        middle = end[at]
+        # A pair is out of date once either of its parts has merged with another.
+        if middle < 0 or middle >= size or end[middle] != stop:
+            continue
+        end[at], end[middle] = stop, -1
+        if stop < size:
+            before[stop] = at
+        offer(at)
+        offer(before[at])
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[word[at:end[at]]])
+        at = end[at]
+    return ids
+
+
+class _Words(dict):
+    """Packed token ids of the words seen so far."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        ids = self[word] = array("i", merge_word(word.encode("utf-8", "surrogatepass"), self.ranks)).tobytes()
+        return ids
 
 
 class ByteBpe:
-    """Encoder and decoder for one rank table.
-
-    The lookup tables are scalar subqueries. They join a frame as columns that one expression uses once, so that the
-    optimizer moves them into that expression and no row ever holds them.
-    """
+    """Encoder and decoder for one rank table, as column functions."""
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
-        missing = [b for b in range(256) if bytes([b]) not in ranks]
-        if missing:
-            raise ValueError(f"the rank table lacks {len(missing)} single bytes")
-        pairs = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
-                 if t[:i] in ranks and t[i:] in ranks]
-        merges = spark.createDataFrame(pairs, "left int, right int, merged int").withColumn(
-            "pair", _pair(F.col("left"), F.col("right")))
-        self._merges = _bucketed(merges, _merge_bucket(F.col("left"), F.col("right")), MERGE_BUCKETS, "pair", "merged")
-        self._byte_ids = F.lit([ranks[bytes([b])] for b in range(256)])
-        pieces = [""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            pieces[rank] = token.decode("latin-1")
-        numbered = spark.createDataFrame(list(enumerate(pieces)), "id int, piece string")
-        self._pieces = numbered.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "piece"))),
-                                                lambda x: x["piece"]).alias("pieces")).scalar()
-        self._frequent: Column | None = None
-
-    def _fold(self, word: Column, merges: Column) -> Column:
-        """Token ids of one word by ranked merges over its bytes."""
-        letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-        start = F.transform(letters, lambda c: self._byte_ids[F.ascii(c)])
-
-        def rank(left: Column, right: Column) -> Column:
-            return merges[_merge_bucket(left, right)][_pair(left, right)]
-
-        def merged(ids: Column, ranks: Column, best: Column, at: Column) -> Column:
-            """The state after merging the pair at position ``at``: only the ranks beside it change."""
-            before = F.when(at > 1, F.array(rank(F.get(ids, at - 2), best))).otherwise(F.array().cast("array<int>"))
-            return F.struct(
-                F.concat(F.slice(ids, F.lit(1), at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids))).alias("ids"),
-                F.concat(F.slice(ranks, F.lit(1), F.greatest(at - 2, F.lit(0))), before,
-                         F.array(rank(best, F.get(ids, at + 1))), F.slice(ranks, at + 2, F.size(ids))).alias("ranks"))
-
-        def step(state: Column, _: Column) -> Column:
-            ids, ranks = state["ids"], state["ranks"]
-            return _let(F.array_min(ranks), lambda best: F.when(best.isNull(), state).otherwise(
-                _let(F.array_position(ranks, best).cast("int"), lambda at: merged(ids, ranks, best, at))))
-
-        ranks = _let(start, lambda ids: F.struct(
-            ids.alias("ids"), F.zip_with(ids, F.slice(ids, F.lit(2), F.size(ids)), rank).alias("ranks")))
-        return F.aggregate(letters, ranks, step, lambda state: state["ids"])
-
-    def learn_frequent_words(self, docs: DataFrame, text: str, words: int = 300_000, sample: int = 20_000) -> None:
-        """Fold the words that a sample of ``docs`` uses most once each, for lookups by later ``encode`` calls.
-
-        ``sample`` bounds the expected number of documents read for it and ``words`` the number of words kept.
-        """
-        share = min(1.0, sample / max(1, docs.count()))
-        some = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000))
-        counted = (some.select(F.explode(F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), F.lit(0))).alias("word"))
-                   .groupBy("word").count().where((F.col("count") > 1) & (F.length("word") < 64))
-                   .orderBy(F.desc("count"), "word").limit(words))
-        folded = (counted.select("word").repartition("word").withColumn("_merges", self._merges)
-                  
-                  .select("word", _let(F.col("_merges"), lambda merges: self._fold(F.col("word"), merges)).alias("ids")))
-        self._frequent = _bucketed(folded, _word_bucket(F.col("word")), WORD_BUCKETS, "word", "ids")
-
-    def encode(self, docs: DataFrame, text: str, ids: str = "ids") -> DataFrame:
-        """``docs`` with the token ids of each whole text (null: none) in a column ``ids``."""
-        words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
-        tables = {"_merges": self._merges}
-        if self._frequent is not None:
-            tables["_frequent"] = self._frequent
-
-        def encoded(word: Column, merges: Column) -> Column:
-            if self._frequent is None:
-                return self._fold(word, merges)
-            return F.coalesce(F.col("_frequent")[_word_bucket(word)][word], self._fold(word, merges))
-
-        all_ids = _let(F.col("_merges"), lambda merges: F.flatten(F.transform(words, lambda w: encoded(w, merges))))
-        kept = [F.col(f"`{c}`") for c in docs.columns if c != ids]
-        return docs.withColumns(tables).select(*kept, all_ids.alias(ids))
-
-    def decode(self, docs: DataFrame, ids: str, decoded: str = "decoded") -> DataFrame:
-        """``docs`` with the bytes of each sequence of token ids in a column ``decoded``."""
-        kept = [F.col(f"`{c}`") for c in docs.columns if c != decoded]
-        joined = F.array_join(F.transform(ids, lambda i: F.col("_pieces")[i]), "")
-        return docs.withColumn("_pieces", self._pieces).select(*kept, F.encode(joined, "ISO-8859-1").alias(decoded))
+        self._ranks = spark.sparkContext.broadcast(ranks)
+
+    def encode(self, text: Column) -> Column:
+        """Token ids of each whole text."""
+        ranks, words, split = self._ranks, [], regex.compile(SPLIT_PATTERN)
+
+        @F.arrow_udf("array<int>")
+        def encode(texts: pa.Array) -> pa.Array:
+            if not words:
+                words.append(_Words(ranks.value))
+            packed = [b"".join(map(words[0].__getitem__, split.findall(t.as_py() or ""))) for t in texts]
+            ends = np.cumsum([0] + [len(p) // 4 for p in packed])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "i4")))
+
+        return encode(text)
+
+    def decode(self, ids: Column) -> Column:
+        """Bytes of each sequence of token ids."""
+        ranks, pieces = self._ranks, {}
+
+        @F.arrow_udf("binary")
+        def decode(rows: pa.Array) -> pa.Array:
+            if not pieces:
+                pieces.update({rank: token for token, rank in ranks.value.items()})
+            return pa.array([b"".join(map(pieces.__getitem__, r.values.to_numpy(zero_copy_only=False).tolist()))
+                             if r.is_valid else None for r in rows], pa.binary())
+
+        return decode(ids)

@@ -5,24 +5,31 @@ passes follow each other, each over what the ones before left apart:
 
 1. every item with the best-connected item of all its buckets;
 2. every item with the best-connected item in each of its buckets;
-3. all remaining pairs in a bucket whose items are in different classes.
+3. every item that is still outside of its bucket's main class with the
+   five best-connected items in that class and the five outside of it.
 
 An item in many full buckets lies in the middle of its group, where its
 similarity to the others is highest, so the first two passes settle nearly
-all items at the cost of a few tests each. The third makes the classes
-complete: items of a bucket that pass the test always end in one class.
+all items at the cost of a few tests each. The third tests all remaining
+pairs of a bucket with up to five items on either side. In a fuller one, an
+item joins the class only through one of its ten best-connected items, or
+in another of its buckets; testing all pairs there would take a time that
+grows with the square of the group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cogspark.llm.stored import connected_components, stored
 
 
+CENTRES = 5
+
+
 def classes_by_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, class_id) of every item that is similar to another; a class is named by its smallest id.
 
@@ -52,8 +59,13 @@ def classes_by_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFr
     links = stored(links.unionByName(similar(second)), "similar")
 
     left = apart(links)
-    one, other = (left.select("bucket", F.col("id").alias(n), F.col("class").alias(f"{n}_class")) for n in "ab")
-    tested = second.unionByName(second.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    third = one.join(other, "bucket").where("a < b and a_class != b_class").select("a", "b").distinct()
-    links = links.unionByName(stored(similar(third.join(tested, ["a", "b"], "left_anti")), "similar"))
+    main = left.groupBy("bucket").agg(F.max_by("class", centrality).alias("main"))
+    sided = stored(left.join(main, "bucket").withColumn("outside", F.col("class") != F.col("main")), "sided")
+    order = Window.partitionBy("bucket", "outside").orderBy(F.desc("met"), F.desc("id"))
+    centres = (sided.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
+               .select("bucket", F.col("id").alias("b"), F.col("class").alias("b_class")))
+    third = (sided.where("outside").select("bucket", F.col("id").alias("a"), "class").join(centres, "bucket")
+             .where(F.col("class") != F.col("b_class"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = links.unionByName(stored(similar(third), "similar"))
     return connected_components(links).withColumnRenamed("component", "class_id")

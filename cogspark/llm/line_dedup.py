@@ -153,7 +153,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = stored(lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "first-lines")
     wanted = firsts.join(members.select("id").distinct(), "id").select("id", "first.*")
     by_doc = stored(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "id")).alias("wanted")), "wanted")
-    split = texts.join(by_doc, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+    # Few documents hold such lines; their ids alone are small enough for a broadcast far longer than the table is.
+    holders = stored(by_doc.select("doc_id"), "holders")
+    split = texts.join(holders, "doc_id", "left_semi").join(by_doc, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     held = stored(split.select("w.id", F.get("lines", F.col("w.line")).alias("words")), "line-texts")
 
     @F.pandas_udf("boolean")

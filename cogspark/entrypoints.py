@@ -293,7 +293,13 @@ def missing_scores_report(spark: SparkSession, root: str) -> DataFrame:
     plan = _plan(spark, root)
     ctx = plan.ctx
     return sa.missing_scores_report(ctx.keep_ready(ctx.metadata), ctx.memberships, ctx.tasks, plan.narrow_scores(),
-                                    plan.score_studies())
+                                    plan.score_studies(check_routes=False))
+
+
+def session_order_effects(spark: SparkSession, root: str) -> DataFrame:
+    plan = _plan(spark, root)
+    sessions = spark.read.parquet(f"{root.rstrip('/')}/session_records.parquet")
+    return sa.session_order_effects(sessions, plan.ctx.tasks, sa.record_scores(plan.score_studies()))
 
 
 # --- jobs that write ----------------------------------------------------------

@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 
 from cogspark import rules
 
-# ISO-8601 instant with its own offset; fractional seconds optional.
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
+# ISO-8601 instant with its own offset; seconds and one to nine fraction digits are optional.
+ISO_INSTANT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX][XX][X]"
+OFFSET_AT_END = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def parse_instant(c: Column | str) -> Column:
-    """ISO-8601 text with offset ('Z', '+05:30', '-08:00') to a timestamp.
+    """ISO-8601 text with offset ('Z', '+05:30', '+0530', '-08') to a timestamp.
 
     Text without an offset, malformed text or NULL gives NULL.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_timestamp(c, F.lit(ISO_INSTANT))
+    return F.when(c.rlike(OFFSET_AT_END), F.try_to_timestamp(c, F.lit(ISO_INSTANT)))
+
+
+def strip(c: Column) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
 def elapsed_ms(start: Column, end: Column) -> Column:

@@ -179,9 +179,9 @@ def assert_all_routed(unrouted: DataFrame) -> None:
 
     ``unrouted`` holds (study_id, assessmentid) rows, such as those of
     ``unrouted_records`` or the unrouted rows of ``instrument_routes``.
-    The scan stops at the first 20 rows, and only those reach the driver.
+    The error names every such study and instrument.
     """
-    bad = unrouted.select("study_id", "assessmentid").limit(20).collect()
+    bad = unrouted.select("study_id", "assessmentid").distinct().collect()
     if bad:
         names = ", ".join(sorted({f"{r.study_id}/{r.assessmentid}" for r in bad}))
         raise UnroutedInstrumentError(f"instruments without a task dataset: {names}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cogspark import rules
 from cogspark.functions import parse_instant, scored_item
+from cogspark.functions.columns import strip
 from cogspark.functions.time import months_index, upload_date, utc_date, utc_iso_millis, utc_month
 from cogspark.operators.records import REC
 
@@ -42,8 +43,8 @@ def upload_lag_distribution(meta: DataFrame) -> DataFrame:
 def device_breakdown(meta: DataFrame) -> DataFrame:
     info = F.col("deviceInfo")
     parts = F.split(info, ";", -1)
-    model = F.trim(parts.getItem(0))
-    os_ = F.when(F.size(parts) > 1, F.trim(parts.getItem(1)))
+    model = strip(parts.getItem(0))
+    os_ = F.when(F.size(parts) > 1, strip(parts.getItem(1)))
     return (
         meta.groupBy("study_id", model.alias("model"), os_.alias("os"))
         .agg(F.countDistinct("recordid").alias("records"), F.countDistinct("healthcode").alias("participants"))
@@ -336,7 +337,7 @@ def device_timing_bias(step_times: DataFrame, meta: DataFrame, accuracy: int = 1
     info = meta.groupBy(*REC).agg(F.min("deviceInfo").alias("_device"))
     parts = F.split(F.col("_device"), ";", -1)
     device = info.select(
-        *REC, F.trim(parts.getItem(0)).alias("model"), F.when(F.size(parts) > 1, F.trim(parts.getItem(1))).alias("os"))
+        *REC, strip(parts.getItem(0)).alias("model"), F.when(F.size(parts) > 1, strip(parts.getItem(1))).alias("os"))
     measured = step_times.where((F.col("rt_status") == "measured") & F.col("rt_ms").isNotNull())
     return measured.join(device, REC, "left").groupBy("assessmentid", "model", "os").agg(
         F.countDistinct("study_id", "recordid").alias("records"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cogspark import rules
 from cogspark.functions import parse_instant
+from cogspark.functions.columns import strip
 from cogspark.functions.time import utc_month
 from cogspark.operators.records import REC
 from cogspark.operators.sequences import day_bucket, sequence_within_groups
@@ -283,7 +284,7 @@ def practice_effect_by_interval(history: DataFrame) -> DataFrame:
 
 def scores_by_data_group(scores: DataFrame) -> DataFrame:
     dg = F.col("dataGroups")
-    parts = F.filter(F.transform(F.split(dg, ",", -1), lambda x: F.trim(x)), lambda x: x != "")
+    parts = F.filter(F.transform(F.split(dg, ",", -1), strip), lambda x: x != "")
     groups = F.when(dg.isNull() | (dg == ""), F.array(F.lit("(none)"))).otherwise(parts)
     return (
         scores.where(is_finite(F.col("score")))
@@ -341,3 +342,17 @@ def missing_scores_report(ready_meta: DataFrame, memberships: DataFrame, tasks:
         .otherwise("other")
     )
     return x.select("study_id", "assessmentid", "recordid", reason.alias("reason"))
+
+
+def session_order_effects(session_records: DataFrame, clean_tasks: DataFrame, rs: DataFrame) -> DataFrame:
+    """Mean of every score by the instrument's position within its battery session, over all studies.
+
+    Entries without a start date take no position; instruments without scores do take one.
+    """
+    starts = clean_tasks.groupBy(*REC).agg(F.min(parse_instant("startDate")).alias("start")).where("start is not null")
+    entries = session_records.where(F.col("session").isNotNull()).select("session", *REC).distinct().join(starts, REC)
+    order = Window.partitionBy("study_id", "session").orderBy("start", "assessmentid", "recordid")
+    placed = entries.withColumn("position", F.row_number().over(order).cast("int"))
+    scores = rs.where(is_finite(F.col("score"))).select(*REC, "scoreId", "score").distinct()
+    return placed.join(scores, REC).groupBy("assessmentid", "scoreId", "position").agg(
+        F.count("score").alias("n"), F.avg("score").alias("mean_score"), F.stddev_samp("score").alias("sd_score"))

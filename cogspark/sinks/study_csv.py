@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from cogspark.plans.scoring import SCORE_COLUMNS
 
 PARTITION = "study"
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Never present in the data: lets the reader tell an empty field (NULL)
 # from a quoted empty string.
 _NULL_SENTINEL = "\u0001"
@@ -49,6 +50,7 @@ def write_study_csv(scores: DataFrame, out_dir: str) -> None:
 
 
 _TYPES = {"participantversion": T.IntegerType(), "score": T.DoubleType()}
+SCORE_SCHEMA = T.StructType([T.StructField(c, _TYPES.get(c, T.StringType())) for c in SCORE_COLUMNS])
 
 
 def read_study_csv(spark: SparkSession, out_dir: str) -> DataFrame:

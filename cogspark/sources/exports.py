@@ -164,7 +164,9 @@ class Exports:
         if name not in self._tables:
             if self.root is None:
                 raise ValueError(f"no rows given for {name}")
-            self._tables[name] = read_export(self.spark, self.root, name)
+            # Task rows are distinct as delivered, so NaN stays apart from NULL until their scores are folded.
+            self._tables[name] = read_export(self.spark, self.root, name,
+                                             nan_as_null=name not in ("task_results", "adaptive_results"))
         return self._tables[name]
 
     def table(self, name: str) -> DataFrame:
@@ -178,9 +180,3 @@ class Exports:
 
 def load_exports(spark: SparkSession, root: str) -> Exports:
     return Exports(spark, root)
-
-
-def instrument_filter(ids: tuple[str, ...] | list[str]) -> Column:
-    return F.col("assessmentid").isin(list(ids))
-
-

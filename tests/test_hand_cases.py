@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from cogspark import rules
+from cogspark.functions import parse_instant
 from cogspark.operators import records
+from cogspark.plans.score_analytics import session_order_effects
 from cogspark.plans.scoring import ScoringPlan
 from tests.builders import exports, interactions, table
 
@@ -210,3 +213,23 @@ def test_ceiling_and_floor_of_item_sums(spark):
     row = reports.score_ceiling_floor(plan.step_totals).first()
     assert (row.administrations, row.at_floor, row.at_ceiling, row.max_score) == (4, 2, 1, len(mfs))
     assert row.ceiling_share == 0.25
+
+
+def test_instants_in_all_iso_forms(spark):
+    rows = ["2024-01-02T03:04:05.123456Z", "2024-01-02T08:34:05+0530", "2024-01-02T03:04Z", "2024-01-02T03:04:05.1-08",
+            "2024-01-02T03:04:05", "soon", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(F.unix_micros(parse_instant("t"))).collect()]
+    base = 1704164645_000_000
+    assert got == [base + 123456, base, base - 5_000_000, base + 8 * 3600_000_000 + 100_000, None, None, None]
+
+
+def test_positions_in_a_session_follow_start_dates(spark):
+    key = "study_id string, assessmentid string, recordid string"
+    entries = [("s", "a", "r1", 1), ("s", "b", "r2", 1), ("s", "b", "r2", 1), ("s", "c", "r3", 1), ("s", "a", "r4", None)]
+    tasks = [("s", "a", "r1", "2024-01-01T10:00:00Z"), ("s", "b", "r2", "2024-01-01T10:00:00+05:00"), ("s", "c", "r3", None)]
+    scores = [("s", "a", "r1", "x", 2.0), ("s", "b", "r2", "y", 5.0), ("s", "b", "r2", "z", float("nan"))]
+    got = session_order_effects(spark.createDataFrame(entries, f"{key}, session long"),
+                                spark.createDataFrame(tasks, f"{key}, startDate string"),
+                                spark.createDataFrame(scores, f"{key}, scoreId string, score double"))
+    assert sorted(map(tuple, got.collect())) == [("a", "x", 2, 1, 2.0, None), ("b", "y", 1, 1, 5.0, None)]

@@ -38,7 +38,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one word."""
+    """Token ids of one word; a word with a rank of its own is one token."""
+    if word in ranks:
+        return [ranks[word]]
     if len(word) > LONG_WORD:
         return _merge_long_word(word, ranks)
     none = 1 << 60
@@ -118,7 +120,8 @@ class ByteBpe:
             ends = np.cumsum([0] + [len(p) // 4 for p in packed])
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "i4")))
 
-        return encode(text)
+        # Spark would encode again for every use of the ids if it could assume that this changes nothing.
+        return encode.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """Bytes of each sequence of token ids."""

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_WORDS = 400_000
 LONG_WORD = 200
+SINGLE_BYTES = [bytes([b]) for b in range(256)]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,17 +44,17 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[word]]
     if len(word) > LONG_WORD:
         return _merge_long_word(word, ranks)
-    none = 1 << 60
-    parts = [word[i:i + 1] for i in range(len(word))]
-    pairs = [ranks.get(word[i:i + 2], none) for i in range(len(word) - 1)]
+    rank_of, none = ranks.get, 1 << 60
+    parts = [SINGLE_BYTES[b] for b in word]
+    pairs = [rank_of(word[i:i + 2], none) for i in range(len(word) - 1)]
     while pairs and (best := min(pairs)) < none:
         at = pairs.index(best)
-        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        parts[at] = joined = parts[at] + parts.pop(at + 1)
         del pairs[at]
         if at < len(pairs):
-            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+            pairs[at] = rank_of(joined + parts[at + 1], none)
         if at:
-            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+            pairs[at - 1] = rank_of(parts[at - 1] + joined, none)
     return [ranks[p] for p in parts]
 
 

@@ -1,40 +1,93 @@
-"""Classes of similar items that meet in buckets, without comparing all pairs of a bucket.
+"""Classes of similar items that meet in buckets.
 
 A bucket holds items that may be similar; an exact test decides. Three
 passes follow each other, each over what the ones before left apart:
 
 1. every item with the best-connected item of all its buckets;
 2. every item with the best-connected item in each of its buckets;
-3. every item that is still outside of its bucket's main class with the
-   five best-connected items in that class and the five outside of it.
+3. all remaining pairs of a bucket whose items are in different classes.
 
 An item in many full buckets lies in the middle of its group, where its
 similarity to the others is highest, so the first two passes settle nearly
-all items at the cost of a few tests each. The third tests all remaining
-pairs of a bucket with up to five items on either side. In a fuller one, an
-item joins the class only through one of its ten best-connected items, or
-in another of its buckets; testing all pairs there would take a time that
-grows with the square of the group.
+all items at the cost of a few tests each. For the third, a bucket's
+members are dealt to blocks of bounded size, and each two blocks are
+compared within one task, so that pairs never become rows and a full bucket
+is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cogspark.llm.stored import connected_components, stored
 
 
-CENTRES = 5
+BLOCK = 256
 
 
-def classes_by_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Each group of rows with equal ``keys``, from batches sorted by them."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch[keys].to_numpy()
+        cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        if held and (held[-1][keys].iloc[-1].to_numpy() != values[0]).any():
+            yield pd.concat(held)
+            held = []
+        for begin, end in zip([0, *cuts], cuts):
+            yield pd.concat([*held, batch.iloc[begin:end]]) if held else batch.iloc[begin:end]
+            held = []
+        held.append(batch.iloc[cuts[-1] if len(cuts) else 0:])
+    if held:
+        yield pd.concat(held)
+
+
+def links_in_blocks(members: DataFrame, contents: DataFrame,
+                    alike: Callable[[list, list, np.ndarray], np.ndarray]) -> DataFrame:
+    """Similar pairs (a, b) among all those that share a bucket and differ in class.
+
+    ``members`` has rows (bucket, id, class); the other arguments are those of ``classes_by_buckets``.
+    """
+    blocks = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("items")).where("items > 2").select(
+        "bucket", F.ceil(F.col("items") / BLOCK).cast("int").alias("blocks"))
+    dealt = (members.select("bucket", "id", "class").join(blocks, "bucket").join(contents, "id")
+             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
+                     "own", "id", "class", "content"))
+    keys = ["bucket", "one", "two"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _whole_groups(batches, keys):
+            own, ids, classes = (group[c].to_numpy() for c in ("own", "id", "class"))
+            one, two = group["one"].iloc[0], group["two"].iloc[0]
+            first, second = np.flatnonzero(own == one), np.flatnonzero(own == two)
+            wanted = classes[first][:, None] != classes[second][None, :]
+            if one == two:
+                wanted = np.triu(wanted)
+            if wanted.any():
+                content = group["content"].to_numpy()
+                left, right = np.nonzero(alike(list(content[first]), list(content[second]), wanted))
+                yield pd.DataFrame({"a": ids[first[left]], "b": ids[second[right]]})
+
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
+
+
+def classes_by_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame], contents: DataFrame,
+                       alike: Callable[[list, list, np.ndarray], np.ndarray]) -> DataFrame:
     """(id, class_id) of every item that is similar to another; a class is named by its smallest id.
 
     ``members`` has distinct rows (bucket, id) of buckets with two items or more. ``similar`` keeps those of the given
-    pairs (a, b) that pass the exact test.
+    pairs (a, b) that pass the exact test. ``alike`` is the same test within a task: it gets two lists of the
+    ``content`` that ``contents`` (id, content) holds and a matrix of the pairs to test, and returns the matrix of those
+    that pass.
     """
     fullness = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("items"))
     counted = members.join(fullness, "bucket")
@@ -58,14 +111,5 @@ def classes_by_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFr
                     .select(F.col("id").alias("a"), F.col("centre.id").alias("b")).distinct(), "pairs")
     links = stored(links.unionByName(similar(second)), "similar")
 
-    left = apart(links)
-    main = left.groupBy("bucket").agg(F.max_by("class", centrality).alias("main"))
-    sided = stored(left.join(main, "bucket").withColumn("outside", F.col("class") != F.col("main")), "sided")
-    order = Window.partitionBy("bucket", "outside").orderBy(F.desc("met"), F.desc("id"))
-    centres = (sided.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
-               .select("bucket", F.col("id").alias("b"), F.col("class").alias("b_class")))
-    third = (sided.where("outside").select("bucket", F.col("id").alias("a"), "class").join(centres, "bucket")
-             .where(F.col("class") != F.col("b_class"))
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    links = links.unionByName(stored(similar(third), "similar"))
+    links = links.unionByName(stored(links_in_blocks(apart(links), contents, alike), "similar"))
     return connected_components(links).withColumnRenamed("component", "class_id")

@@ -166,7 +166,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         one, other = (held.select(F.col("id").alias(n), F.col("words").alias(f"of_{n}")) for n in "ab")
         return pairs.join(one, "a").join(other, "b").where(near("of_a", "of_b")).select("a", "b")
 
-    classes = stored(classes_by_buckets(members, similar), "line-classes")
+    def alike(one: list[str], other: list[str], wanted: np.ndarray) -> np.ndarray:
+        sizes = [np.array([len(line) for line in lines]) for lines in (one, other)]
+        found = wanted & (np.abs(sizes[0][:, None] - sizes[1]) <= MOST_EDITS)
+        for i, j in np.argwhere(found):
+            found[i, j] = edits_within(one[i], other[j])
+        return found
+
+    contents = held.select("id", F.col("words").alias("content"))
+    classes = stored(classes_by_buckets(members, similar, contents, alike), "line-classes")
     of_class = firsts.join(classes, "id").groupBy("class_id").agg(F.min("first").alias("first"), F.sum("times").alias("times"))
     near_firsts = classes.join(of_class, "class_id").select("id", "first", "times")
     heads = firsts.join(near_firsts, "id", "left_anti").unionByName(near_firsts).where("times > 1")

@@ -124,6 +124,34 @@ def overlap(one: np.ndarray, other: np.ndarray) -> float:
     return float(np.minimum(*counts).sum() / np.maximum(*counts).sum()) if len(both) else 1.0
 
 
+def shared_shingles(one: list[np.ndarray], other: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """Size of the common multiset of each of ``one`` and each of ``other``, all sorted.
+
+    Numbering the occurrences of a value turns multisets into sets, whose common sizes are a product of two matrices of
+    zeros and ones; it is summed over ``width`` columns at a time.
+    """
+    sizes = np.array([len(s) for s in [*one, *other]])
+    values, owner = np.concatenate([*one, *other]).astype(np.int64), np.repeat(np.arange(len(sizes)), sizes)
+    new = np.concatenate([[True], (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])])[:len(values)]
+    first = np.flatnonzero(new)
+    occurrence = np.arange(len(values)) - np.repeat(first, np.diff(np.append(first, len(values))))
+    column = np.unique((values << 32) + occurrence, return_inverse=True)[1]
+    held = owner < len(one)
+    both = np.intersect1d(column[held], column[~held])
+    place = np.full(column.max(initial=-1) + 1, -1)
+    place[both] = np.arange(len(both))
+    column = place[column]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    total = np.zeros((len(one), len(other)))
+    for begin in range(0, len(both), width):
+        part = slice(*np.searchsorted(column, [begin, begin + width]))
+        has = np.zeros((len(sizes), min(width, len(both) - begin)), dtype=np.float32)
+        has[owner[part], column[part] - begin] = 1
+        total += has[:len(one)] @ has[len(one):].T
+    return total
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """(doc_id, class_id) of every row of ``docs`` (doc_id, text); a class is named by its smallest doc_id.
 
@@ -148,7 +176,13 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         one, other = (shingles.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"of_{n}")) for n in "ab")
         return pairs.join(one, "a").join(other, "b").where(similarity("of_a", "of_b") >= least).select("a", "b")
 
-    classes = classes_by_buckets(members, similar).withColumnRenamed("id", "first_id")
+    def alike(one: list[np.ndarray], other: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+        common = shared_shingles(one, other)
+        either = np.array([len(s) for s in one])[:, None] + np.array([len(s) for s in other]) - common
+        return wanted & (common / either >= least)
+
+    contents = shingles.select(F.col("doc_id").alias("id"), F.col("shingles").alias("content"))
+    classes = classes_by_buckets(members, similar, contents, alike).withColumnRenamed("id", "first_id")
     named = equal.join(classes, "first_id", "left").select("high", "low", F.coalesce("class_id", "first_id").alias("class_id"))
     return signed.join(named, ["high", "low"]).select("doc_id", "class_id")
 

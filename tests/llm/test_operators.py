@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cogspark.llm import byte_bpe, chat, embedding_dedup, fingerprints, language, line_dedup, minhash_dedup, mixing
+from cogspark.llm.grouping import classes_by_buckets
 from cogspark.llm.quality import QualityModel, good_line_chances
 from cogspark.llm.stored import connected_components
 from cogspark.llm.toxicity import ToxicityModel
@@ -155,6 +156,32 @@ def test_near_duplicate_documents(spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {0, 1, 2, 6, 8}
 
 
+def test_every_pair_of_a_full_bucket_is_compared(spark):
+    # One bucket holds 300 pairs that are similar to nothing else, and a group of 40.
+    members = spark.range(640).select(F.lit(1).cast("long").alias("bucket"), "id")
+    kind = F.when(F.col("id") < 600, F.floor(F.col("id") / 2)).otherwise(-1)
+    kinds = members.select("id", kind.alias("content"))
+
+    def similar(pairs):
+        one, other = (kinds.toDF(n, f"of_{n}") for n in "ab")
+        return pairs.join(one, "a").join(other, "b").where("of_a = of_b").select("a", "b")
+
+    def alike(one, other, wanted):
+        return wanted & (np.array(one)[:, None] == np.array(other))
+
+    found = dict(classes_by_buckets(members, similar, kinds, alike).collect())
+    assert found == {i: i - i % 2 if i < 600 else 600 for i in range(640)}
+
+
+def test_shared_shingles_equal_the_overlap_of_each_pair():
+    r = np.random.default_rng(2)
+    sets = [np.sort(r.integers(-9, 9, n).astype(np.int32)) for n in (1, 5, 30, 40, 40, 60)]
+    common = minhash_dedup.shared_shingles(sets[:2], sets[2:], width=7)
+    for i, one in enumerate(sets[:2]):
+        for j, other in enumerate(sets[2:]):
+            assert common[i, j] / (len(one) + len(other) - common[i, j]) == minhash_dedup.overlap(one, other)
+
+
 def test_vectors_link_like_all_pairs(spark):
     r = np.random.default_rng(4)
     centres = r.normal(size=(40, 16))

@@ -2,8 +2,10 @@
 
 Equal vectors are folded into one with a count. Unit-length centres are
 fitted on a bounded sample, and their number grows with the square root of
-the number of vectors. Each vector joins its nearest cells; two close
-vectors share one unless the centres cut between them several times over.
+the number of vectors. Centres that would link with each other form one
+cell, so that a dense group stays whole however many centres fall into it.
+Each vector joins its nearest cells; two close vectors share one unless the
+centres cut between them several times over.
 The members of a cell are dealt to blocks of about a thousand, and every
 pair of blocks is one task's group: a product of two matrices. A group
 returns counts and a spanning star for each of its linked sets, never the
@@ -63,11 +65,20 @@ def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
         root = new
 
 
-def link_vectors(embeddings: DataFrame, threshold: float = 0.9, probes: int = 4, sample: int = 20_000) -> DataFrame:
+def merge_centres(centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """``centres`` ordered by cell, and where each cell begins; centres linked directly or through others share one."""
+    cell = local_components(len(centres), *np.nonzero(centres @ centres.T >= threshold))
+    order = np.argsort(cell, kind="stable")
+    return centres[order], np.unique(cell[order], return_index=True)[1]
+
+
+def link_vectors(embeddings: DataFrame, threshold: float = 0.9, probes: int = 4, sample: int = 20_000,
+                 cells: int | None = None) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``embeddings`` (vec_id, embedding).
 
     Vectors link if their cosine is ``threshold`` or more. ``probes`` is the number of cells that each vector joins and
-    ``sample`` bounds the number of vectors that the centres are fitted on.
+    ``sample`` bounds the number of vectors that the centres are fitted on. ``cells`` is the number of centres, by
+    default one that grows with the table.
     """
     spark = embeddings.sparkSession
     doubles = F.col("embedding").cast("array<double>")
@@ -79,15 +90,18 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.9, probes: int = 4,
     total = distinct.count()
     some = bounded_sample(distinct, "first_id", sample).select("embedding").toPandas()["embedding"]
     by_size = {n: np.stack(list(g)).astype(np.float64) for n, g in some.groupby(some.map(len))}
-    cells = int(min(MOST_CELLS, max(1, round(total**0.5 / 4))))
-    centres = spark.sparkContext.broadcast({n: fit_cells(unit_rows(v), cells) for n, v in by_size.items()})
+    cells = cells or int(min(MOST_CELLS, max(1, round(total**0.5 / 4))))
+    centres = spark.sparkContext.broadcast(
+        {n: merge_centres(fit_cells(unit_rows(v), cells), threshold) for n, v in by_size.items()})
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for n, part in batch.groupby(batch["embedding"].map(len)):
                 nearest = np.zeros((len(part), 1), dtype=np.int64)
                 if n in centres.value:
-                    near = unit_rows(np.stack(list(part["embedding"])).astype(np.float64)) @ centres.value[n].T
+                    ordered, begins = centres.value[n]
+                    near = unit_rows(np.stack(list(part["embedding"])).astype(np.float64)) @ ordered.T
+                    near = np.maximum.reduceat(near, begins, axis=1)
                     nearest = np.argsort(-near, axis=1, kind="stable")[:, :probes]
                 yield pd.DataFrame({"first_id": part["first_id"].to_numpy(), "copies": part["copies"].to_numpy(),
                                     "embedding": part["embedding"].to_numpy(), "dimension": n, "cells": list(nearest)})

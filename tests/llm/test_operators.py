@@ -201,6 +201,18 @@ def test_vectors_link_like_all_pairs(spark):
     assert found[603]["component_id"] == found[604]["component_id"] == found[0]["component_id"]
 
 
+def test_a_dense_group_keeps_its_links_among_hundreds_of_cells(spark):
+    r = np.random.default_rng(6)
+    centre = r.normal(size=64) / 8
+    group = centre / np.linalg.norm(centre) + r.normal(size=(1000, 64)) * (0.075 / 64) ** 0.5
+    vectors = np.concatenate([group, r.normal(size=(2000, 64))]).astype(np.float32)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9).sum() - len(units)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = embedding_dedup.link_vectors(rows, cells=300).agg(F.sum("n_links")).first()[0]
+    assert links > 900_000 and 0.98 * links <= found <= links + 10
+
+
 def test_components_of_long_chains(spark):
     pairs = [(i, i + 1) for i in range(1, 200)] + [(500, 400), (400, 400), (500, 400)]
     found = dict(connected_components(spark.createDataFrame(pairs, "a long, b long")).collect())

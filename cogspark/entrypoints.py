@@ -336,7 +336,7 @@ def score_reliability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def careless_responding_flags(spark: SparkSession, root: str) -> DataFrame:
-    return models.careless_responding_flags(_plan(spark, root).imputed_steps)
+    return models.careless_responding_flags(_plan(spark, root).item_list_steps)
 
 
 def _wide(spark: SparkSession, root: str) -> DataFrame:

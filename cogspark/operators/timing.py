@@ -89,15 +89,15 @@ def filled_reaction_times(times: DataFrame) -> DataFrame:
     )
 
 
-def impute_response_times(steps: DataFrame, filled: DataFrame) -> DataFrame:
-    """Every timed step's ``responseTime`` replaced by the rebuilt time.
+def impute_response_times(steps: DataFrame, filled: DataFrame,
+                          instruments: tuple[str, ...] = rules.TIMED_INSTRUMENTS) -> DataFrame:
+    """Every step's ``responseTime`` replaced by the rebuilt time.
 
     A keyed left join: a step without events gets NULL and never shifts
-    another step's time.
+    another step's time.  Only timed instruments have rebuilt times.
     """
-    timed = list(rules.TIMED_INSTRUMENTS)
     s = steps.where(
-        F.col("assessmentid").isin(timed) & F.col("id").isNotNull() & F.col("identifier").isNotNull()
+        F.col("assessmentid").isin(list(instruments)) & F.col("id").isNotNull() & F.col("identifier").isNotNull()
     ).select(*ADM, "index", "identifier", "score")
     t = filled.select(*ADM, F.col("stepIdentifier").alias("identifier"), F.col("rt_final").alias("responseTime"))
     return s.join(t, ADM + ["identifier"], "left").select(

@@ -52,6 +52,12 @@ class ScoringPlan:
     def imputed_steps(self) -> DataFrame:
         return self._get("imputed", lambda: timing.impute_response_times(self.ex.step_responses, self.filled_times))
 
+    @property
+    def item_list_steps(self) -> DataFrame:
+        """Steps of all item-list instruments, with rebuilt times where the instrument is timed."""
+        return self._get("item_list_steps", lambda: timing.impute_response_times(
+            self.ex.step_responses, self.filled_times, rules.ITEM_LIST_INSTRUMENTS))
+
     # --- item means -----------------------------------------------------
     def item_means(self, instruments: tuple[str, ...] | None = None) -> DataFrame:
         steps = self.ex.step_responses

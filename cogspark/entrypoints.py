@@ -323,7 +323,7 @@ def rasch_item_calibration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def theta_from_item_responses(spark: SparkSession, root: str) -> DataFrame:
-    return models.theta_from_item_responses(_plan(spark, root).item_means(models.SUM_SCORED))
+    return models.theta_from_item_responses(_plan(spark, root).item_means(rules.ITEM_LIST_INSTRUMENTS))
 
 
 def recalibrate_sum_score_table(spark: SparkSession, root: str) -> DataFrame:

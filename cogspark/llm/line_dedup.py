@@ -1,13 +1,18 @@
 """Near-duplicate lines across documents, by a segment-partition edit join.
 
 Two lines are near duplicates if at most two characters have to be
-inserted, deleted or replaced to turn one into the other. Cut one of them
+inserted, deleted or replaced to turn one into the other, or if they are
+long and differ in one passage of up to a tenth of their length, such as a
+replaced word.
+
+For the two characters, cut one of the lines
 into three segments, and at least one segment appears unchanged in the
 other, at a place that their lengths narrow down to a few positions. So
 every line is entered under its own segments and under the substrings that
 could match a segment of a line of its length or up to two shorter. Lines
 that meet under an entry are compared by a banded bit-parallel edit
-distance.
+distance. Long lines that differ in one passage have the same beginning or
+the same end, of nearly half their length, and are entered under both.
 
 Equal lines are one line from the start. Lines under 16 characters only
 match equal ones, since two edits can make another word of them. Blank
@@ -29,6 +34,10 @@ from cogspark.llm.stored import stored
 
 MOST_EDITS = 2
 SHORTEST = 16
+LONG = 80
+PASSAGE = 10
+# Lengths of the beginnings and ends that long lines are entered under.
+LADDER = np.unique((16 * 1.25 ** np.arange(90)).astype(np.int64))
 
 
 def edits_within(one: str, other: str, most: int = MOST_EDITS) -> bool:
@@ -73,6 +82,31 @@ def edits_within(one: str, other: str, most: int = MOST_EDITS) -> bool:
     return distance <= most
 
 
+def _common_start(one: str, other: str) -> int:
+    low, high = 0, min(len(one), len(other))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if one[low:middle] == other[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def passage_differs(one: str, other: str) -> bool:
+    """Whether both lines are long and one passage, up to a tenth of the longer line, makes all their difference."""
+    most = max(len(one), len(other)) // PASSAGE
+    if min(len(one), len(other)) < LONG or abs(len(one) - len(other)) > most:
+        return False
+    begin = _common_start(one, other)
+    one, other = one[begin:], other[begin:]
+    return max(len(one), len(other)) - _common_start(one[::-1], other[::-1]) <= most
+
+
+def near_equal(one: str, other: str) -> bool:
+    return passage_differs(one, other) or edits_within(one, other)
+
+
 def _lines(texts: list[str]) -> tuple[arrays.SubstringHashes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Substring hashes of all texts; begin, end and text of each line that is not blank, and its number there."""
     points, offsets = arrays.code_points(texts)
@@ -103,6 +137,16 @@ def entries(hashes: arrays.SubstringHashes, begin: np.ndarray, end: np.ndarray)
     return np.column_stack(found)
 
 
+def passage_entries(hashes: arrays.SubstringHashes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Entries of each long line, a row per line: its beginning and its end, each at the length for the line itself and
+    at that for the shortest line it may match."""
+    length, found = end - begin, []
+    for shortest in (length, length - length // PASSAGE):
+        size = LADDER[np.searchsorted(LADDER, (shortest - shortest // PASSAGE) // 2, side="right") - 1]
+        found += [arrays.mix(hashes.of(begin, begin + size) + np.uint64(1)), arrays.mix(hashes.of(end - size, end) + np.uint64(2))]
+    return np.column_stack(found)
+
+
 def _enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = [t or "" for t in batch["text"]]
@@ -110,9 +154,12 @@ def _enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes, begin, end, _, _ = _lines(texts[part])
             long = end - begin >= SHORTEST
             ids, once = np.unique(hashes.of(begin[long], end[long]), return_index=True)
-            entered = entries(hashes, begin[long][once], end[long][once])
-            yield pd.DataFrame({"bucket": entered.ravel().astype(np.int64),
-                                "id": np.repeat(ids.astype(np.int64), entered.shape[1])})
+            ids, begin, end = ids.astype(np.int64), begin[long][once], end[long][once]
+            longer = end - begin >= LONG
+            for some, entered in ((ids, entries(hashes, begin, end)),
+                                  (ids[longer], passage_entries(hashes, begin[longer], end[longer]))):
+                yield pd.DataFrame({"bucket": entered.ravel().astype(np.int64),
+                                    "id": np.repeat(some, entered.shape[1])}).drop_duplicates()
 
 
 def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +207,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def near(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([edits_within(a, b) for a, b in zip(one, other)], dtype="bool")
+        return pd.Series([near_equal(a, b) for a, b in zip(one, other)], dtype="bool")
 
     def similar(pairs: DataFrame) -> DataFrame:
         one, other = (held.select(F.col("id").alias(n), F.col("words").alias(f"of_{n}")) for n in "ab")
@@ -168,9 +215,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def alike(one: list[str], other: list[str], wanted: np.ndarray) -> np.ndarray:
         sizes = [np.array([len(line) for line in lines]) for lines in (one, other)]
-        found = wanted & (np.abs(sizes[0][:, None] - sizes[1]) <= MOST_EDITS)
+        longer = np.maximum(sizes[0][:, None], sizes[1])
+        found = wanted & (np.abs(sizes[0][:, None] - sizes[1]) <= np.maximum(MOST_EDITS, longer // PASSAGE))
         for i, j in np.argwhere(found):
-            found[i, j] = edits_within(one[i], other[j])
+            found[i, j] = near_equal(one[i], other[j])
         return found
 
     contents = held.select("id", F.col("words").alias("content"))

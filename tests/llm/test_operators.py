@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cogspark.llm import byte_bpe, chat, embedding_dedup, fingerprints, language, line_dedup, minhash_dedup, mixing
+from cogspark.llm import arrays, byte_bpe, chat, embedding_dedup, fingerprints, language, line_dedup, minhash_dedup, mixing
 from cogspark.llm.grouping import classes_by_buckets
 from cogspark.llm.quality import QualityModel, good_line_chances
 from cogspark.llm.stored import connected_components
@@ -134,6 +134,26 @@ def test_repeated_lines_equal_a_comparison_of_all_lines(spark):
     assert cleaned[43] == "ab\nac" and cleaned[40] is None and cleaned[42] == "\n\n"
 
 
+def test_long_lines_with_one_other_passage_are_repeats(spark):
+    line = words(1, 57).split()
+    changed = [line[:i] + ["replacement"] + line[i + 1:] for i in (0, 30, 56)] + [line[:20] + ["inserted"] + line[20:]]
+    other = line[:5] + ["zzzzzzzz"] * 9 + line[14:]
+    docs = table(spark, [" ".join(t) for t in [line, *changed, other]])
+    assert {r["doc_id"]: r["first_doc"] for r in line_dedup.repeated_lines(docs).collect()} == {i: 0 for i in range(1, 5)}
+
+
+def test_lines_with_one_other_passage_share_an_entry():
+    r = random.Random(3)
+    for _ in range(2000):
+        one = "".join(r.choices("abcd", k=r.randint(80, 600)))
+        at, most = r.randint(0, len(one)), len(one) // 10
+        other = one[:at] + "x" * r.randint(0, most) + one[at + r.randint(0, most):]
+        if line_dedup.passage_differs(one, other):
+            points, offsets = arrays.code_points([one, other])
+            a, b = line_dedup.passage_entries(arrays.SubstringHashes(points), offsets[:-1], offsets[1:] - 1)
+            assert set(a) & set(b)
+
+
 def test_signatures_estimate_weighted_similarity():
     r, agreed, true = np.random.default_rng(0), [], []
     for _ in range(50):

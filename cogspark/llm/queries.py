@@ -17,6 +17,7 @@ from cogspark.llm.minhash_dedup import near_duplicates
 from cogspark.llm.mixing import mix_plan
 from cogspark.llm.quality import QualityModel
 from cogspark.llm.sampling import fold, labelled_texts
+from cogspark.llm.top_products import top_products
 from cogspark.llm.toxicity import ToxicityModel
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -100,3 +101,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def chat_texts(spark: SparkSession, root: str) -> DataFrame:
     """Logged conversations as chat texts, without snapshots of longer ones."""
     return maximal_conversations(_read(spark, root, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    vectors = _read(spark, root, "embeddings")
+    return top_products(vectors.where("vec_id % 100 = 0"), vectors)

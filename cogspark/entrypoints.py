@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cogspark import rules
 from cogspark.operators import items, records
-from cogspark.plans import jobs, models, reports
+from cogspark.plans import delivery, jobs, models, reports
 from cogspark.plans import score_analytics as sa
 from cogspark.operators.records import RecordContext
 from cogspark.plans.scoring import ScoringPlan
@@ -317,6 +317,12 @@ def export_study_csv(spark: SparkSession, root: str) -> DataFrame:
     return read_study_csv(spark, out)
 
 
+def deliver_study_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Delivers below the shared folder instead of into the studies' own storage; pass a storage root to the job itself."""
+    out = run_folder(spark, "deliveries")
+    return delivery.deliver_study_scores(load_exports(spark, root), f"{out}/common", f"{out}/storage/")
+
+
 # --- models -----------------------------------------------------------------
 def rasch_item_calibration(spark: SparkSession, root: str) -> DataFrame:
     return models.rasch_item_calibration(_plan(spark, root).item_means(models.SUM_SCORED))

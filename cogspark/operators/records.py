@@ -122,10 +122,10 @@ def ready_studies(studies: DataFrame, locations: DataFrame, participants: DataFr
     )
 
 
-def instrument_routes(metadata: DataFrame, ready: DataFrame, condition=None) -> DataFrame:
+def instrument_routes(metadata: DataFrame, ready: DataFrame) -> DataFrame:
     """Instruments seen per ready study and whether each has a task route."""
     return (
-        keep_ready(metadata, ready, condition)
+        keep_ready(metadata, ready)
         .groupBy("study_id", "assessmentid")
         .agg(F.countDistinct("recordid").alias("records"))
         .select(
@@ -135,31 +135,11 @@ def instrument_routes(metadata: DataFrame, ready: DataFrame, condition=None) ->
     )
 
 
-# Most ready studies turned into a literal filter; above it the ready
-# registry is applied as a semi join instead.
-MAX_LISTED_STUDIES = 10_000
+def keep_ready(df: DataFrame, ready: DataFrame) -> DataFrame:
+    """Rows of ready studies.
 
-
-def ready_study_filter(ready: DataFrame, limit: int = MAX_LISTED_STUDIES):
-    """``study_id IN (...)`` over the ready studies, or None when there are
-    more than ``limit`` of them.
-
-    The registry has one row per study, so at most ``limit + 1`` ids reach
-    the driver.  As a literal filter the set is pushed into every Parquet
-    scan of the plan (and prunes study partitions), instead of a join
-    against the registry in each branch.
+    Catalyst moves the semi join below aggregates and unions that keep the study, towards the scans.
     """
-    ids = [r.study_id for r in ready.select("study_id").distinct().limit(limit + 1).collect()]
-    if len(ids) > limit:
-        return None
-    return F.col("study_id").isin(ids)
-
-
-def keep_ready(df: DataFrame, ready: DataFrame, condition) -> DataFrame:
-    """Rows of ready studies: the literal filter when there is one, else a
-    semi join on the registry."""
-    if condition is not None:
-        return df.where(condition)
     return df.join(ready.select("study_id"), "study_id", "left_semi")
 
 
@@ -167,11 +147,11 @@ class UnroutedInstrumentError(RuntimeError):
     """A ready study names an instrument that has no task dataset."""
 
 
-def unrouted_records(metadata: DataFrame, ready: DataFrame, condition=None) -> DataFrame:
+def unrouted_records(metadata: DataFrame, ready: DataFrame) -> DataFrame:
     """(study_id, assessmentid) of ready-study records whose instrument has
     no task dataset: a filtered scan, with no aggregation."""
     routed = F.coalesce(F.col("assessmentid").isin(list(rules.ROUTED_INSTRUMENTS)), F.lit(False))
-    return keep_ready(metadata, ready, condition).where(~routed).select("study_id", "assessmentid")
+    return keep_ready(metadata.where(~routed), ready).select("study_id", "assessmentid")
 
 
 def assert_all_routed(unrouted: DataFrame) -> None:
@@ -212,7 +192,6 @@ class RecordContext:
         """Take the registry of ready studies from elsewhere (for plans
         that score a subset of records but judge readiness on all rows)."""
         self._cache["ready"] = ready
-        self._cache.pop("ready_filter", None)
 
     def _get(self, key: str, build) -> DataFrame:
         if key not in self._cache:
@@ -243,22 +222,13 @@ class RecordContext:
                                   self.ex.record_metadata),
         )
 
-    @property
-    def ready_filter(self):
-        """Literal filter on the ready studies (one small job, run once)."""
-        if "ready_filter" not in self._cache:
-            self._cache["ready_filter"] = ready_study_filter(self.ready)
-        return self._cache["ready_filter"]
-
     def keep_ready(self, df: DataFrame) -> DataFrame:
-        return keep_ready(df, self.ready, self.ready_filter)
+        return keep_ready(df, self.ready)
 
     @property
     def unrouted(self) -> DataFrame:
-        return self._get("unrouted", lambda: unrouted_records(self.ex.record_metadata, self.ready,
-                                                              self.ready_filter))
+        return self._get("unrouted", lambda: unrouted_records(self.ex.record_metadata, self.ready))
 
     @property
     def routes(self) -> DataFrame:
-        return self._get("routes", lambda: instrument_routes(self.ex.record_metadata, self.ready,
-                                                             self.ready_filter))
+        return self._get("routes", lambda: instrument_routes(self.ex.record_metadata, self.ready))

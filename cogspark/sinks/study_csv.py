@@ -1,19 +1,17 @@
 """One CSV file per study, ordered by start date, and its read-back.
 
-The scores are hash-partitioned on the study, sorted within each
-partition, and written with the study as the partition folder, so every
-study is written by exactly one task into exactly one file.  With
-dynamic partition overwrite a rerun replaces each written study's folder
-whole at job commit; until then the new files stay in Spark's hidden
-staging folder, so a study's output is never seen half-written.
-
-NULL is written as an empty field and an empty string as ``""``; the
-reader keeps them apart.
+All studies can go into one output folder, which belongs to the job and is replaced whole, or each study into a folder of
+its own, where only the study's own subfolder is replaced. Scores are sorted within one task per study, which writes
+exactly one file.
+
+NULL is written as an empty field and an empty string as ``""``; the reader keeps them apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +25,6 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
 _NULL_SENTINEL = "\u0001"
 
 
-
 def file_order():
     """Row order within a study file: start date text, nulls last, then
     record and score name."""
@@ -35,47 +32,62 @@ def file_order():
 
 
 def write_study_csv(scores: DataFrame, out_dir: str) -> None:
-    """Write one CSV per study under ``out_dir/study=<study_id>/``."""
+    """Write one CSV per study under ``out_dir/study=<study_id>/``; nothing else stays in ``out_dir``.
+
+    Spark empties the folder when the write starts, so ``scores`` had better be a written table.
+    """
     (
         scores.select(*SCORE_COLUMNS)
         .withColumn(PARTITION, F.col("study_id"))
         .repartition(PARTITION)
         .sortWithinPartitions(PARTITION, *file_order())
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .options(**CSV_OPTIONS)
         .partitionBy(PARTITION)
         .csv(out_dir)
     )
 
 
+def study_folder(folder: str, study_id: str) -> str:
+    """Where a study's file lies within ``folder``; other studies and other files there are not touched."""
+    return f"{folder.rstrip('/')}/{PARTITION}={quote(study_id, safe='')}"
+
+
+def write_one_study(scores: DataFrame, folder: str, study_id: str) -> None:
+    """Replace a study's file in ``folder`` by its rows among ``scores``; without any, only the header is left."""
+    (
+        scores.where(F.col("study_id") == study_id).select(*SCORE_COLUMNS)
+        .repartition(1).sortWithinPartitions(*file_order())
+        .write.mode("overwrite").options(**CSV_OPTIONS).csv(study_folder(folder, study_id))
+    )
+
+
 _TYPES = {"participantversion": T.IntegerType(), "score": T.DoubleType()}
 SCORE_SCHEMA = T.StructType([T.StructField(c, _TYPES.get(c, T.StringType())) for c in SCORE_COLUMNS])
 
 
+def _typed(columns: list[str]) -> list[Column]:
+    return [F.col(c).cast(_TYPES[c]).alias(c) if c in _TYPES else F.col(c) for c in columns]
+
+
+def read_study_files(spark: SparkSession, folders: str | list[str]) -> DataFrame:
+    """Rows of study files as text. Files are read unsplit, since a field may hold line breaks."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in SCORE_COLUMNS])
+    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("nullValue", _NULL_SENTINEL)
+            .schema(schema).csv(folders))
+
+
 def read_study_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read every study file back with its 1-based line after the header.
 
-    Files are read unsplit (``multiLine``), so a file's rows are read in
-    order by one task and get consecutive ids; the line number is the id
-    minus the smallest id of the file, taken from a one-row-per-file
-    aggregate.  No window or sort over a study's rows is needed.
+    A file's rows are read in order by one task and get consecutive ids; the line number is the id minus the smallest id
+    of the file, taken from a one-row-per-file aggregate. No window or sort over a study's rows is needed.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in SCORE_COLUMNS])
-    df = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("nullValue", _NULL_SENTINEL)
-        .schema(schema)
-        .csv(out_dir)
-        .select(*SCORE_COLUMNS, F.col("_metadata.file_path").alias("_file"),
-                F.monotonically_increasing_id().alias("_pos"))
-    )
+    df = read_study_files(spark, out_dir).select(
+        *SCORE_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"))
     first = df.groupBy("_file").agg(F.min("_pos").alias("_first"))
-    return df.join(first, "_file").select(
-        *[F.col(c).cast(_TYPES[c]).alias(c) if c in _TYPES else F.col(c) for c in SCORE_COLUMNS],
-        (F.col("_pos") - F.col("_first") + 1).cast("int").alias("row_in_file"),
-    )
+    return df.join(first, "_file").select(*_typed(SCORE_COLUMNS), (F.col("_pos") - F.col("_first") + 1).cast("int").alias("row_in_file"))
 
 
 def study_files(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ jobs that write output put it under the session's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
 
+from pyspark.sql import DataFrame, SparkSession
 
 from cogspark import rules
 from cogspark.operators import items, records
-from cogspark.plans import delivery, jobs, models, reports
+from cogspark.plans import delivery, jobs, models, participants, reports
 from cogspark.plans import score_analytics as sa
 from cogspark.operators.records import RecordContext
 from cogspark.plans.scoring import ScoringPlan
@@ -323,6 +324,17 @@ def deliver_study_scores(spark: SparkSession, root: str) -> DataFrame:
     return delivery.deliver_study_scores(load_exports(spark, root), f"{out}/common", f"{out}/storage/")
 
 
+def withdraw_participants(spark: SparkSession, root: str) -> DataFrame:
+    """Withdraws the test users; pass other participants and a folder to the job itself."""
+    return participants.withdraw_participants(spark, root, run_folder(spark, "remaining-exports"))
+
+
+def build_research_release(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """Without a ``secret``, a new one is drawn, so that pseudonyms of two releases can't be matched."""
+    return participants.build_research_release(spark, root, run_folder(spark, "research-release"),
+                                               secret or secrets.token_bytes(32))
+
+
 # --- models -----------------------------------------------------------------
 def rasch_item_calibration(spark: SparkSession, root: str) -> DataFrame:
     return models.rasch_item_calibration(_plan(spark, root).item_means(models.SUM_SCORED))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cogspark import rules
 from cogspark.operators import items, records
-from cogspark.plans import delivery, jobs, models, participants, reports
+from cogspark.plans import comparisons, delivery, jobs, models, participants, reports
 from cogspark.plans import score_analytics as sa
 from cogspark.operators.records import RecordContext
 from cogspark.plans.scoring import ScoringPlan
@@ -303,6 +303,22 @@ def session_order_effects(spark: SparkSession, root: str) -> DataFrame:
     return sa.session_order_effects(sessions, plan.ctx.tasks, sa.record_scores(plan.score_studies()))
 
 
+# --- comparisons ------------------------------------------------------------
+def item_bias_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    plan = _plan(spark, root)
+    return comparisons.item_bias_by_platform(plan.item_means(models.SUM_SCORED), plan.item_totals, plan.ctx.metadata)
+
+
+def ability_change_flags(spark: SparkSession, root: str) -> DataFrame:
+    plan = _plan(spark, root)
+    return comparisons.ability_change_flags(plan.narrow_scores(tuple(comparisons.ABILITY_SCORES)), plan.ctx.tasks, plan.ctx.metadata)
+
+
+def rebuilt_time_effect(spark: SparkSession, root: str) -> DataFrame:
+    plan = _plan(spark, root)
+    return comparisons.rebuilt_time_effect(plan.method_scores("timed"), plan.ex.step_responses, plan.ctx.tasks)
+
+
 # --- jobs that write ----------------------------------------------------------
 def ingest_exports(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ingest_exports(spark, root, run_folder(spark, "clean-exports"))

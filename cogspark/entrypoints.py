@@ -293,7 +293,7 @@ def score_outliers(spark: SparkSession, root: str, k: float = 5.0) -> DataFrame:
 def missing_scores_report(spark: SparkSession, root: str) -> DataFrame:
     plan = _plan(spark, root)
     ctx = plan.ctx
-    return sa.missing_scores_report(ctx.keep_ready(ctx.metadata), ctx.memberships, ctx.tasks, plan.narrow_scores(),
+    return sa.missing_scores_report(ctx.keep_ready(ctx.metadata), ctx.memberships, ctx.tasks, plan.usable_records(),
                                     plan.score_studies(check_routes=False))
 
 

@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 
 from cogspark import rules
 
-# ISO-8601 instant with its own offset; seconds and one to nine fraction digits are optional.
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX][XX][X]"
-OFFSET_AT_END = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+# ISO-8601 instants with an offset of their own: up to nine fraction digits, or no seconds at all.
+WITH_SECONDS = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d(:?\d\d)?)$"
+WITHOUT_SECONDS = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d)(Z|[+-]\d\d(:?\d\d)?)$"
 
 
 def parse_instant(c: Column | str) -> Column:
     """ISO-8601 text with offset ('Z', '+05:30', '+0530', '-08') to a timestamp.
 
-    Text without an offset, malformed text or NULL gives NULL.
+    Text without an offset, malformed text or NULL gives NULL. The cast reads all these forms several times faster than
+    a date pattern does, but other forms too, so the text is checked first.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(OFFSET_AT_END), F.try_to_timestamp(c, F.lit(ISO_INSTANT)))
+    return F.when(c.rlike(WITH_SECONDS), c.try_cast("timestamp")).when(
+        c.rlike(WITHOUT_SECONDS), F.regexp_replace(c, WITHOUT_SECONDS, "$1:00$2").try_cast("timestamp"))
 
 
 def strip(c: Column) -> Column:

@@ -8,7 +8,7 @@ a single oversized task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cogspark import rules
@@ -51,11 +51,20 @@ def device_breakdown(meta: DataFrame) -> DataFrame:
     )
 
 
+def app_version(client_info: Column) -> Column:
+    """Top-level ``appVersion`` of a JSON object as text, with numbers spelled as delivered; NULL for anything else."""
+    # Within brackets, text after the object is an error instead of being ignored.
+    parsed = F.from_json(F.concat(F.lit("["), client_info, F.lit("]")), "array<struct<appVersion: string>>")
+    version = F.when(F.ltrim(client_info).startswith("{") & (F.size(parsed) == 1), F.get(parsed, F.lit(0))["appVersion"])
+    # The parser writes 4.10 as 4.1.
+    spelled = F.regexp_extract_all(client_info, F.lit(r'"appVersion"\s*:\s*(-?\d[-+.\deE]*)'), F.lit(1))
+    same = F.filter(spelled, lambda x: x.try_cast("double") == version.try_cast("double"))
+    return F.when(version.isNotNull(), F.coalesce(F.get(same, F.lit(0)), version))
+
+
 def app_version_breakdown(meta: DataFrame) -> DataFrame:
-    version = F.get_json_object(F.col("clientinfo"), "$.appVersion")
-    is_object = F.ltrim(F.col("clientinfo")).startswith("{")
     return (
-        meta.groupBy("study_id", F.when(is_object, version).alias("app_version"))
+        meta.groupBy("study_id", app_version(F.col("clientinfo")).alias("app_version"))
         .agg(F.countDistinct("recordid").alias("records"), F.countDistinct("healthcode").alias("participants"))
     )
 

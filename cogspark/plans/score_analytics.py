@@ -320,25 +320,26 @@ def score_outliers(rs: DataFrame, k: float = 5.0) -> DataFrame:
 
 
 def missing_scores_report(ready_meta: DataFrame, memberships: DataFrame, tasks: DataFrame,
-                          narrow: DataFrame, scores: DataFrame) -> DataFrame:
+                          usable: DataFrame, scores: DataFrame) -> DataFrame:
     """First reason each record of a ready study (``ready_meta`` holds the
-    metadata of ready studies only) has no score row."""
+    metadata of ready studies only) has no score row.  ``usable`` names the
+    records with a total or value to score, whether or not a task row fits it."""
     recs = ready_meta.select(*REC, "healthcode")
     has_member = (
         recs.join(memberships.select("study_id", "healthcode").distinct(), ["study_id", "healthcode"], "left_semi")
         .select(*REC).distinct().withColumn("_member", F.lit(True))
     )
     has_task = tasks.select(*REC).distinct().withColumn("_task", F.lit(True))
-    has_narrow = narrow.select(*REC).distinct().withColumn("_narrow", F.lit(True))
+    has_value = usable.select(*REC).distinct().withColumn("_usable", F.lit(True))
     scored = scores.select(*REC).distinct()
     base = recs.select(*REC).distinct().join(scored, REC, "left_anti")
-    x = base.join(has_member, REC, "left").join(has_task, REC, "left").join(has_narrow, REC, "left")
+    x = base.join(has_member, REC, "left").join(has_task, REC, "left").join(has_value, REC, "left")
     reason = (
         F.when(~F.col("assessmentid").isin(list(rules.ROUTED_INSTRUMENTS)), "unrouted")
         .when(F.col("assessmentid").isin(list(rules.UNSCORED_ROUTED)), "unscored_instrument")
         .when(F.col("_member").isNull(), "no_participant")
         .when(F.col("_task").isNull(), "no_task_row")
-        .when(F.col("_narrow").isNull(), "no_usable_values")
+        .when(F.col("_usable").isNull(), "no_usable_values")
         .otherwise("other")
     )
     return x.select("study_id", "assessmentid", "recordid", reason.alias("reason"))

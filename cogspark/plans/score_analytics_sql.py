@@ -1,10 +1,10 @@
 """Reference SQL (DuckDB dialect) for the score analyses."""
 
-
 from cogspark import rules
 from cogspark.operators.records_sql import DEDUP_METADATA_SQL, READY_STUDIES_SQL, STUDY_MEMBERSHIPS_SQL, \
     CLEAN_TASK_ROWS_SQL, in_list
-from cogspark.operators.timing_sql import parse_instant_sql
+from cogspark.operators.items_sql import SCORED_ITEM_TOTALS_SQL
+from cogspark.operators.timing_sql import IMPUTE_RESPONSE_TIMES_SQL, parse_instant_sql
 from cogspark.plans.scoring_sql import ALL_NARROW_SCORES_SQL, SCORE_STUDIES_SQL
 
 _FIN = "(score IS NOT NULL AND NOT isnan(score) AND NOT isinf(score))"
@@ -134,7 +134,10 @@ WITH m AS ({DEDUP_METADATA_SQL}),
 rdy AS ({READY_STUDIES_SQL}),
 mem AS ({STUDY_MEMBERSHIPS_SQL}),
 t AS ({CLEAN_TASK_ROWS_SQL}),
-n AS ({ALL_NARROW_SCORES_SQL}),
+n AS (SELECT study_id, assessmentid, recordid FROM ({ALL_NARROW_SCORES_SQL})
+      UNION ALL SELECT study_id, assessmentid, recordid FROM ({SCORED_ITEM_TOTALS_SQL})
+      UNION ALL (SELECT study_id, assessmentid, recordid FROM ({IMPUTE_RESPONSE_TIMES_SQL})
+                 GROUP BY study_id, assessmentid, recordid, id HAVING COUNT(responseTime) > 0 AND COUNT(score) > 0)),
 s AS ({SCORE_STUDIES_SQL}),
 k AS (SELECT DISTINCT study_id, assessmentid, recordid FROM m WHERE study_id IN (SELECT study_id FROM rdy))
 SELECT k.study_id, k.assessmentid, k.recordid,

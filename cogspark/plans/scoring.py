@@ -101,6 +101,10 @@ class ScoringPlan:
             out = out.unionByName(f)
         return out
 
+    def usable_records(self) -> DataFrame:
+        """Records with a total over their steps or a score in their task row, one row for each of these."""
+        return self.step_totals.select(*REC).unionByName(scoring.task_scores(self.ctx.tasks).select(*REC))
+
     # --- attach record context and memberships -----------------------------
     def attach(self, narrow: DataFrame) -> DataFrame:
         """Join narrow scores to their record context and participant

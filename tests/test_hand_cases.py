@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from cogspark import rules
 from cogspark.functions import parse_instant
 from cogspark.operators import records
-from cogspark.plans.score_analytics import session_order_effects
+from cogspark.plans import reports
+from cogspark.plans.score_analytics import missing_scores_report, session_order_effects
 from cogspark.plans.scoring import ScoringPlan
 from tests.builders import exports, interactions, table
 
 DCCS = rules.DCCS_ITEMS
 REC = {"study_id": "s1", "recordid": "r1", "assessmentid": "dccs", "id": 1}
+TASK_DAY = {"year": 2024, "month": 1, "day": 1}
 TASK = {"study_id": "s1", "recordid": "r1", "assessmentid": "dccs", "year": 2024, "month": 1, "day": 1, "steps": 1}
 
 # Events per step as (name, ms); U = screen enabled, T = touch down.
@@ -195,8 +197,6 @@ def test_unrouted_instrument_stops_scoring(spark):
 
 
 def test_ceiling_and_floor_of_item_sums(spark):
-    from cogspark.plans import reports
-
     mfs = rules.MFS_ITEMS
     rec = {"study_id": "s1", "assessmentid": "memory-for-sequences"}
     steps, tasks = [], []
@@ -217,11 +217,12 @@ def test_ceiling_and_floor_of_item_sums(spark):
 
 def test_instants_in_all_iso_forms(spark):
     rows = ["2024-01-02T03:04:05.123456Z", "2024-01-02T08:34:05+0530", "2024-01-02T03:04Z", "2024-01-02T03:04:05.1-08",
-            "2024-01-02T03:04:05", "soon", None]
+            "2024-01-02T03:04:05", "soon", None, "2024-01-02T03:04:05Z+0000", "2024-01-02T03:04.5Z", "2024-01-02",
+            "2024-02-30T03:04:05Z", "0000-00-00T00:00:00", "2024-01-02T03:04:05+19:00", " 2024-01-02T03:04:05Z"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, t string")
     got = [r[0] for r in df.orderBy("i").select(F.unix_micros(parse_instant("t"))).collect()]
     base = 1704164645_000_000
-    assert got == [base + 123456, base, base - 5_000_000, base + 8 * 3600_000_000 + 100_000, None, None, None]
+    assert got == [base + 123456, base, base - 5_000_000, base + 8 * 3600_000_000 + 100_000] + [None] * 10
 
 
 def test_positions_in_a_session_follow_start_dates(spark):
@@ -233,3 +234,24 @@ def test_positions_in_a_session_follow_start_dates(spark):
                                 spark.createDataFrame(tasks, f"{key}, startDate string"),
                                 spark.createDataFrame(scores, f"{key}, scoreId string, score double"))
     assert sorted(map(tuple, got.collect())) == [("a", "x", 2, 1, 2.0, None), ("b", "y", 1, 1, 5.0, None)]
+
+
+def test_app_versions_keep_their_spelling(spark):
+    cases = {'{"appVersion": 4.10}': "4.10", '{"appVersion": "4.10"}': "4.10", '{"appVersion": 4.10} rest': None,
+             '{"appVersion": 1}, {"appVersion": 2}': None, '[{"appVersion": 1}]': None, '{"of": {"appVersion": 3}}': None,
+             '{"of": {"appVersion": 3.0}, "appVersion": 12e0}': "12e0", '{"appVersion": null}': None, "": None}
+    df = spark.createDataFrame([(k,) for k in cases], "info string")
+    assert {r[0]: r[1] for r in df.select("info", reports.app_version(F.col("info"))).collect()} == cases
+
+
+def test_a_total_without_its_task_row_is_no_missing_value(spark):
+    rec = {"study_id": "s1", "recordid": "r1", "assessmentid": "number-match"}
+    item = next(i for i in rules.INSTRUMENTS if i.assessmentid == "number-match").items[0]
+    ex = exports(spark, studies=[{"id": "p", "studyId": "s1", "name": "n"}],
+                 study_locations=[{"projectId": "p", "participantVersionsId": "a", "parquetFolderId": "b"}],
+                 participant_versions=[{"study_id": "s1", "healthCode": "h", "studyMemberships": "|s1=x:s1|"}],
+                 record_metadata=[{**TASK_DAY, **rec, "healthcode": "h"}], task_results=[{**TASK, **rec, "steps": 1}],
+                 step_responses=[{**rec, "id": 2, "index": 0, "identifier": item, "score": 1.0}])
+    plan = ScoringPlan(ex)
+    got = missing_scores_report(plan.ctx.metadata, plan.ctx.memberships, plan.ctx.tasks, plan.usable_records(), plan.score_studies())
+    assert [r.reason for r in got.collect()] == ["other"]

@@ -112,8 +112,10 @@ class QualityModel:
         weights, coupling = np.zeros(3 * SHAPES + 1), 0.0
         if not texts:
             return cls(weights, coupling)
-        shapes, _, lines = line_shapes(texts)
-        counts = np.diff(lines)
+        # The character arrays of a few texts at a time; only the features of their lines stay.
+        parts = [line_shapes(texts[part]) for part in arrays.chunks(texts)]
+        shapes, counts = (np.concatenate(x) for x in zip(*((shapes, np.diff(lines)) for shapes, _, lines in parts)))
+        lines = np.concatenate([[0], np.cumsum(counts)])
         truth = np.repeat(np.asarray(good, dtype=np.float64), counts)
         share = np.repeat(1 / np.maximum(counts, 1), counts) / len(texts)
         inner = np.ones(len(truth), dtype=bool)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 SPACING = 4
 HEADER = 4
-BLOCK = 256
+BLOCK = 50_000  # documents to a block in large tables
 
 
 def digest(text: str) -> str:
@@ -87,17 +87,21 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprint of every document, of its text edited with the next one's beginning, and their likeness.
 
     The next document is the one with the next higher doc_id, and the first one after the last. Documents are dealt to
-    blocks of 256 consecutive ids, so every text moves once and no block grows with the data. The first document of a
-    block is also sent, as a borrowed row, to the block before it. Finding that block orders one row per block.
+    blocks of equally wide ranges of ids, a few for each task, so every text moves once. The first document of a block
+    is also sent, as a borrowed row, to the block before it. There are so few blocks that a broadcast can name these.
     """
+    spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    block = F.floor(F.col("doc_id") / BLOCK)
+    rows, low, high = texts.agg(F.count(F.lit(1)), F.min("doc_id"), F.max("doc_id")).first()
+    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + rows // BLOCK
+    width = ((high or 0) - (low or 0)) // blocks + 1
+    block = F.floor((F.col("doc_id") - F.lit(low or 0)) / width)
     firsts = texts.groupBy(block.alias("block")).agg(F.min("doc_id").alias("doc_id"))
     order = Window.orderBy("block")
     ends = firsts.agg(F.max("block").alias("last")).scalar()
     before = firsts.select("doc_id", F.coalesce(F.lag("block").over(order), ends).alias("block"))
     own = texts.select(block.alias("block"), "doc_id", "text", F.lit(0).alias("borrowed"))
-    borrowed = texts.join(before, "doc_id").select("block", "doc_id", "text", F.lit(1).alias("borrowed"))
+    borrowed = texts.join(F.broadcast(before), "doc_id").select("block", "doc_id", "text", F.lit(1).alias("borrowed"))
     dealt = own.unionByName(borrowed).repartition("block").sortWithinPartitions("block", "borrowed", "doc_id")
     return dealt.mapInPandas(_compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                        "edited_fingerprint string, near_edited double, near_next double")

@@ -4,12 +4,14 @@ A batch of texts becomes one array of code points with a separator
 between texts, so that words, substrings and n-grams of all its texts are
 hashed by a few array operations instead of a loop over characters.
 Hashes are 64-bit polynomial sums, which give any substring's hash from
-two prefix sums, followed by a bit mixer.
+two prefix sums, followed by a bit mixer. They only propose what may be
+equal: some long patterns of two letters collide. Digests decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,6 +42,12 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return points, np.concatenate([[0], np.cumsum(sizes)])
 
 
+def digests(contents: Iterable[bytes]) -> np.ndarray:
+    """128-bit digest of each content as two integers; equal digests mean equal contents."""
+    joined = b"".join(hashlib.blake2b(c, digest_size=16).digest() for c in contents)
+    return np.frombuffer(joined, dtype=np.int64).reshape(-1, 2)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Bijective 64-bit mixer."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -108,6 +116,18 @@ def word_hashes(texts: list[str], letters: int | None = None) -> tuple[np.ndarra
     return SubstringHashes(points).of(begin, last), np.searchsorted(begin, offsets)
 
 
+def wording_digests(texts: list[str]) -> np.ndarray:
+    """Digest of each text's words (see above) in order; a text without words is digested as it is."""
+    points, offsets = code_points([t.lower() for t in texts])
+    letters = word_table()[points]
+    # One separator stays after each word.
+    kept = letters | np.concatenate([[False], letters[:-1]])
+    single = np.where(letters, points, ord(SEPARATOR))[kept]
+    ends = np.concatenate([[0], np.cumsum(kept)])[offsets]
+    return digests(single[a:b].tobytes() if b > a else t.encode("utf-8", "surrogatepass")
+                   for t, a, b in zip(texts, ends[:-1], ends[1:]))
+
+
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` words within a text, and each text's offset among them.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 LONG_WORD = 200
 SINGLE_BYTES = [bytes([b]) for b in range(256)]
 

@@ -24,9 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cogspark.llm.embedding_dedup import local_components
 from cogspark.llm.stored import connected_components, stored
 
-
 BLOCK = 256
 
 
@@ -51,9 +51,10 @@ def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
 
 def links_in_blocks(members: DataFrame, contents: DataFrame,
                     alike: Callable[[list, list, np.ndarray], np.ndarray]) -> DataFrame:
-    """Similar pairs (a, b) among all those that share a bucket and differ in class.
+    """Links (a, b) that join all similar items that share a bucket and differ in class.
 
-    ``members`` has rows (bucket, id, class); the other arguments are those of ``classes_by_buckets``.
+    Two blocks return one star for each linked set of theirs, so that a full bucket gives no more links than it has
+    rows. ``members`` has rows (bucket, id, class); the other arguments are those of ``classes_by_buckets``.
     """
     blocks = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("items")).where("items > 2").select(
         "bucket", F.ceil(F.col("items") / BLOCK).cast("int").alias("blocks"))
@@ -75,7 +76,9 @@ def links_in_blocks(members: DataFrame, contents: DataFrame,
             if wanted.any():
                 content = group["content"].to_numpy()
                 left, right = np.nonzero(alike(list(content[first]), list(content[second]), wanted))
-                yield pd.DataFrame({"a": ids[first[left]], "b": ids[second[right]]})
+                root = local_components(len(ids), first[left], second[right])
+                joined = np.flatnonzero(root != np.arange(len(ids)))
+                yield pd.DataFrame({"a": ids[joined], "b": ids[root[joined]]})
 
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
 

@@ -120,6 +120,12 @@ def _lines(texts: list[str]) -> tuple[arrays.SubstringHashes, np.ndarray, np.nda
     return arrays.SubstringHashes(points), begins[seen], ends[seen], text_of[seen], number[seen]
 
 
+def _digests(texts: list[str], text_of: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Digest of each of the given lines."""
+    lines = [t.split("\n") for t in texts]
+    return arrays.digests(lines[t][n].encode("utf-8", "surrogatepass") for t, n in zip(text_of.tolist(), number.tolist()))
+
+
 def entries(hashes: arrays.SubstringHashes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Entries of each line, a row per line: its segments, and substrings that may equal one of a line as long or
     shorter."""
@@ -151,10 +157,10 @@ def _enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = [t or "" for t in batch["text"]]
         for part in arrays.chunks(texts):
-            hashes, begin, end, _, _ = _lines(texts[part])
+            hashes, begin, end, text_of, number = _lines(texts[part])
             long = end - begin >= SHORTEST
-            ids, once = np.unique(hashes.of(begin[long], end[long]), return_index=True)
-            ids, begin, end = ids.astype(np.int64), begin[long][once], end[long][once]
+            ids, once = np.unique(_digests(texts[part], text_of[long], number[long])[:, 0], return_index=True)
+            begin, end = begin[long][once], end[long][once]
             longer = end - begin >= LONG
             for some, entered in ((ids, entries(hashes, begin, end)),
                                   (ids[longer], passage_entries(hashes, begin[longer], end[longer]))):
@@ -184,21 +190,27 @@ def _number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = [t or "" for t in batch["text"]]
         for part in arrays.chunks(texts):
-            hashes, begin, end, text_of, number = _lines(texts[part])
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part][text_of], "line": number,
-                                "id": hashes.of(begin, end).astype(np.int64)})
+            _, _, _, text_of, number = _lines(texts[part])
+            ids, checks = _digests(texts[part], text_of, number).T
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part][text_of], "line": number, "id": ids, "check": checks})
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line, first_doc, first_line): every line that a line before it, by doc_id and number, equals or nearly
-    equals, with the first line of its class."""
+    equals, with the first line of its class.
+
+    A line is known by a 128-bit digest. Only half of it, its id, takes part in the search for near duplicates; should
+    different lines share an id, the first one stands for it there, and the others match nothing but their equals.
+    """
     texts = docs.select("doc_id", "text")
-    lines = stored(texts.mapInPandas(_number, "doc_id long, line int, id long"), "lines")
+    lines = stored(texts.mapInPandas(_number, "doc_id long, line int, id long, check long"), "lines")
     members = stored(texts.mapInPandas(_enter, "bucket long, id long").repartition("bucket")
                      .sortWithinPartitions("bucket", "id").mapInPandas(_shared, "bucket long, id long"), "entries")
     place = F.struct("doc_id", "line")
-    firsts = stored(lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "first-lines")
-    wanted = firsts.join(members.select("id").distinct(), "id").select("id", "first.*")
+    firsts = stored(lines.groupBy("id", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "first-lines")
+    known = stored(firsts.join(members.select("id").distinct(), "id").groupBy("id").agg(
+        F.min(F.struct("first", "check", "times")).alias("line")).select("id", "line.*"), "known-lines")
+    wanted = known.select("id", "first.*")
     by_doc = stored(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "id")).alias("wanted")), "wanted")
     # Few documents hold such lines; their ids alone are small enough for a broadcast far longer than the table is.
     holders = stored(by_doc.select("doc_id"), "holders")
@@ -223,10 +235,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     contents = held.select("id", F.col("words").alias("content"))
     classes = stored(classes_by_buckets(members, similar, contents, alike), "line-classes")
-    of_class = firsts.join(classes, "id").groupBy("class_id").agg(F.min("first").alias("first"), F.sum("times").alias("times"))
-    near_firsts = classes.join(of_class, "class_id").select("id", "first", "times")
-    heads = firsts.join(near_firsts, "id", "left_anti").unionByName(near_firsts).where("times > 1")
-    return lines.join(heads, "id").where(place != F.col("first")).select(
+    linked = known.join(classes, "id")
+    of_class = linked.groupBy("class_id").agg(F.min("first").alias("first"), F.sum("times").alias("times"))
+    near_firsts = linked.select("id", "check", "class_id").join(of_class, "class_id").drop("class_id")
+    heads = firsts.join(near_firsts, ["id", "check"], "left_anti").unionByName(near_firsts).where("times > 1")
+    return lines.join(heads, ["id", "check"]).where(place != F.col("first")).select(
         "doc_id", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"))
 
 

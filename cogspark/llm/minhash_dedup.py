@@ -13,8 +13,9 @@ Signatures are cut into bands. Documents that share a band may be similar;
 whether they are is decided by the exact overlap of their multisets.
 
 Texts with the same words (letters and digits, lower case, in order) are
-one class from the start, texts without any word included; a null text
-counts as one. Under five words, the whole text is one shingle.
+one class from the start. Texts without any word are one class if all
+their characters are equal; a null text counts as empty. Under five words,
+the whole text is one shingle.
 """
 
 from __future__ import annotations
@@ -97,11 +98,11 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = [t or "" for t in batch["text"]]
         for part in arrays.chunks(texts):
             words, offsets = arrays.word_hashes(texts[part])
-            high, low = (arrays.SubstringHashes(w).of(offsets[:-1], offsets[1:]) for w in (words, arrays.mix(words)))
+            high, low = arrays.wording_digests(texts[part]).T
             shingles, begins = arrays.shingle_hashes(words, offsets, WORDS)
             bands = band_hashes(signatures(shingles, begins)).astype(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part], "high": high.astype(np.int64),
-                                "low": low.astype(np.int64),
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part], "high": high,
+                                "low": low,
                                 "bands": [b if n else b[:0] for b, n in zip(bands, np.diff(begins))]})
 
 

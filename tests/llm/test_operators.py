@@ -154,6 +154,21 @@ def test_lines_with_one_other_passage_share_an_entry():
             assert set(a) & set(b)
 
 
+def test_patterns_that_collide_in_polynomial_hashes_stay_apart(spark):
+    # Every such hash modulo a power of two gives this sequence and its opposite the same value.
+    bits = [bin(i).count("1") % 2 for i in range(1024)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    assert line_dedup.repeated_lines(table(spark, [one, other])).count() == 0
+    texts = [" ".join(("yes", "no")[b ^ flip] for b in bits) for flip in (0, 1)]
+    digests = arrays.wording_digests([*texts, texts[0].upper() + " !"]).tolist()
+    assert digests[0] != digests[1] and digests[0] == digests[2]
+
+
+def test_texts_without_words_are_compared_by_their_characters(spark):
+    docs = table(spark, ["*** +++", "---", "---", None, ""])
+    assert dict(minhash_dedup.near_duplicates(docs).collect()) == {0: 0, 1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def test_signatures_estimate_weighted_similarity():
     r, agreed, true = np.random.default_rng(0), [], []
     for _ in range(50):

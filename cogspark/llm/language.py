@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cogspark.llm import arrays
 from cogspark.llm.sampling import LONGEST_TRAINING_TEXT, bounded_sample
+from cogspark.llm.stored import free_name
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
@@ -112,6 +113,6 @@ def detected(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     model = LanguageModel.fit(docs.select("doc_id", "text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_language", model.predict(docs))
-    return found.where((F.col("_language.lang_pred") != UNDETERMINED)
-                       & (F.col("_language.score") >= least_score)).drop("_language")
+    name = free_name(docs, "found")
+    found = docs.withColumn(name, model.predict(docs))
+    return found.where((F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= least_score)).drop(name)

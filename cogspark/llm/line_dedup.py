@@ -243,10 +243,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "doc_id", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated lines taken out of ``text``, and the lines taken out in a column ``repeats``."""
+def without_repeated_lines(docs: DataFrame, name: str = "repeats") -> DataFrame:
+    """``docs`` with the repeated lines taken out of ``text``, and where they were in a column ``name``, which replaces
+    one of that name."""
     repeats = repeated_lines(docs).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("line", "first_doc", "first_line"))).alias("repeats"))
+        F.array_sort(F.collect_list(F.struct("line", "first_doc", "first_line"))).alias(name))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, dropped: pd.Series) -> pd.Series:
@@ -256,6 +257,6 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             out.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone))
         return pd.Series(out, dtype="object")
 
-    joined = docs.drop("repeats").join(repeats, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("repeats").isNotNull(), cut(
-        F.coalesce("text", F.lit("")), F.coalesce(F.col("repeats.line"), F.array().cast("array<int>")))).otherwise(F.col("text")))
+    joined = docs.drop(name).join(repeats, "doc_id", "left")
+    return joined.withColumn("text", F.when(F.col(name).isNotNull(), cut(
+        F.coalesce("text", F.lit("")), F.coalesce(F.col(name)["line"], F.array().cast("array<int>")))).otherwise(F.col("text")))

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cogspark.llm.stored import stored
+from cogspark.llm.stored import free_name, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 4096
@@ -105,11 +105,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Rows are dealt to partitions by shard and follow each other in a shuffled order there.
     """
-    plan = mix_plan(docs, **options).dropDuplicates(["doc_id"]).select(
-        "doc_id", F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
+    name = free_name(docs, "copy")
+    copy = F.col(name)
+    plan = mix_plan(docs, **options).dropDuplicates(["doc_id"]).select("doc_id", "size", F.explode("copies").alias("copy")).select(
+        "doc_id", F.struct("copy.shard", "copy.words", "size").alias(name))
     pieces = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    cut = F.array_join(F.slice(pieces, F.lit(1), F.col("_copy.words").cast("int")), "")
+    cut = F.array_join(F.slice(pieces, F.lit(1), copy["words"].cast("int")), "")
     taken = docs.join(plan, "doc_id").withColumn(
-        "text", F.when(F.col("_copy.words") < F.col("_size"), cut).otherwise(F.col("text")))
-    return (taken.repartition("_copy.shard").sortWithinPartitions("_copy.shard", F.xxhash64("doc_id", "_copy.words"))
+        "text", F.when(copy["words"] < copy["size"], cut).otherwise(F.col("text")))
+    return (taken.repartition(copy["shard"]).sortWithinPartitions(copy["shard"], F.xxhash64("doc_id", copy["words"]))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

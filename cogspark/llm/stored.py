@@ -16,6 +16,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def _towards_minimum(pairs: DataFrame, larger_only: bool) -> DataFrame:
     """Points the neighbours of each id (``a``) at the smallest id among them and itself.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cogspark.llm import arrays, byte_bpe, chat, embedding_dedup, fingerprints, language, line_dedup, minhash_dedup, mixing
 from cogspark.llm.grouping import classes_by_buckets
 from cogspark.llm.quality import QualityModel, good_line_chances
-from cogspark.llm.stored import connected_components
+from cogspark.llm.stored import connected_components, free_name
 from cogspark.llm.toxicity import ToxicityModel
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -312,3 +312,13 @@ def test_empty_tables_give_empty_results(spark):
     assert mixing.mixed_documents(docs).count() == 0
     assert embedding_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert chat.maximal_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = table(spark, [words(i, 30) for i in range(6)], lang=dict.fromkeys(range(6), "ab"))
+    for name in ("copy", "found", "size", "_size", "_language", "repeats"):
+        docs = docs.withColumn(name, F.lit(name))
+    for kept in (language.detected(docs), mixing.mixed_documents(docs)):
+        assert kept.columns == docs.columns and kept.first()[-6:] == ("copy", "found", "size", "_size", "_language", "repeats")
+    name = free_name(docs, "repeats")
+    assert name == "_repeats" and line_dedup.without_repeated_lines(docs, name).first()["repeats"] == "repeats"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cogspark.llm import language, line_dedup, minhash_dedup, mixing, queries
-from cogspark.llm.stored import stored
+from cogspark.llm.stored import free_name, stored
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -22,7 +22,7 @@ def recognised_language(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Lines that an earlier document or line holds go, and so do documents of which nothing stays."""
-    cleaned = line_dedup.without_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
+    cleaned = line_dedup.without_repeated_lines(docs, free_name(docs, "repeats")).where(F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

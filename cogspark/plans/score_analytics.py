@@ -19,6 +19,7 @@ from cogspark import rules
 from cogspark.functions import parse_instant
 from cogspark.functions.columns import strip
 from cogspark.functions.time import utc_month
+from cogspark.operators.ranks import medians, ranked
 from cogspark.operators.records import REC
 from cogspark.operators.sequences import day_bucket, sequence_within_groups
 
@@ -117,16 +118,13 @@ _QNAMES = ("p10", "p25", "p50", "p75", "p90")
 
 
 def score_norms(latest: DataFrame) -> DataFrame:
-    """Nearest-rank percentiles: the smallest v with at least q*n rows <= v."""
-    return _score_norms(latest.where(is_finite(F.col("score"))))
-
-
-def _score_norms(pop: DataFrame) -> DataFrame:
-    exprs = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY score)").alias(n)
-             for q, n in zip(QUANTILES, _QNAMES)]
-    return pop.groupBy("scoreId").agg(F.count(F.lit(1)).alias("n"), *exprs, F.mean("score").alias("mean")).select(
-        "scoreId", "n", *[F.col(n).cast("double").alias(n) for n in _QNAMES], "mean"
-    )
+    """Nearest-rank percentiles: the smallest value with at least that share of all rows at or below it."""
+    values = latest.where(is_finite(F.col("score"))).groupBy("scoreId", "score").agg(F.count(F.lit(1)).alias("n"))
+    reached = 100 * (F.col("below") + F.col("n"))
+    percentiles = [F.min(F.when(reached >= round(100 * q) * F.col("total"), F.col("score"))).alias(name)
+                   for q, name in zip(QUANTILES, _QNAMES)]
+    return ranked(values, ["scoreId"], "score").groupBy("scoreId").agg(
+        F.max("total").alias("n"), *percentiles, (F.sum(F.col("score") * F.col("n")) / F.max("total")).alias("mean"))
 
 
 def approx_score_quantiles(latest: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -244,17 +242,12 @@ def retest_change(rs: DataFrame) -> DataFrame:
     ).where(F.col("_n") == 2)
     change = F.col("_b.score") - F.col("_a.score")
     days = (F.unix_micros("_b.start_at") - F.unix_micros("_a.start_at")) / 86_400_000_000.0
-    return (
-        pair.select("study_id", "scoreId", change.alias("change"), days.alias("days"))
-        .where(is_finite(F.col("change")))
-        .groupBy("study_id", "scoreId")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("change").alias("mean_change"),
-            F.stddev_samp("change").alias("sd_change"),
-            F.median("days").alias("median_days"),
-        )
-    )
+    key = ["study_id", "scoreId"]
+    changes = pair.select(*key, change.alias("change"), days.alias("days")).where(is_finite(F.col("change")))
+    intervals = changes.groupBy(*key, "days").agg(F.count(F.lit(1)).alias("n"))
+    return changes.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("change").alias("mean_change"), F.stddev_samp("change").alias("sd_change"),
+    ).join(medians(intervals, key, "days", "median_days"), key)
 
 
 # Upper bounds (days, exclusive) and labels of the retest intervals.
@@ -298,17 +291,17 @@ def scores_by_data_group(scores: DataFrame) -> DataFrame:
 def score_outliers(rs: DataFrame, k: float = 5.0) -> DataFrame:
     """Scores more than k median absolute deviations from the study median.
 
-    Both medians are exact and are taken over distinct values weighted by
-    their counts (``percentile`` with a frequency), so each study's
-    statistics rest on one row per distinct score instead of every
-    record; the per-study result is joined back to the records.
+    Both medians are exact. They are found by ranking distinct values in
+    ranges, so no task holds a study's values; the per-study result is
+    joined back to the records.
     """
     fin = is_finite(F.col("score"))
     key = ["study_id", "scoreId"]
-    values = rs.where(fin).groupBy(*key, "score").agg(F.count(F.lit(1)).alias("_n"))
-    med = values.groupBy(*key).agg(F.percentile("score", 0.5, F.col("_n")).alias("_med"))
-    mad = values.join(med, key).groupBy(*key).agg(
-        F.percentile(F.abs(F.col("score") - F.col("_med")), 0.5, F.col("_n")).alias("_mad"))
+    values = rs.where(fin).groupBy(*key, "score").agg(F.count(F.lit(1)).alias("n"))
+    med = medians(values, key, "score", "_med")
+    distances = values.join(med, key).groupBy(*key, F.abs(F.col("score") - F.col("_med")).alias("distance")).agg(
+        F.sum("n").alias("n"))
+    mad = medians(distances, key, "distance", "_mad")
     x = rs.join(med.join(mad, key), key, "left")
     d = F.abs(F.col("score") - F.col("_med"))
     inf = F.col("score").isNotNull() & (F.abs(F.col("score")) == F.lit(INF))

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cogspark import rules
 from cogspark.operators import items, records
-from cogspark.plans import comparisons, delivery, jobs, models, participants, reports
+from cogspark.plans import ageing, comparisons, decisions, delivery, item_bank, jobs, models, participants, reports
 from cogspark.plans import score_analytics as sa
 from cogspark.operators.records import RecordContext
 from cogspark.plans.scoring import ScoringPlan
-from cogspark.session import run_folder
+from cogspark.session import run_folder, written_once
 from cogspark.sinks.study_csv import read_study_csv
 from cogspark.sources.exports import STUDY_TABLES, load_exports, read_export
 
@@ -303,6 +303,28 @@ def session_order_effects(spark: SparkSession, root: str) -> DataFrame:
     return sa.session_order_effects(sessions, plan.ctx.tasks, sa.record_scores(plan.score_studies()))
 
 
+# --- age and time ------------------------------------------------------------
+def _birth_years(spark: SparkSession, root: str) -> DataFrame:
+    return ageing.birth_years(spark.read.parquet(f"{root.rstrip('/')}/participant_demographics.parquet"))
+
+
+def age_adjusted_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the norm table below the shared folder."""
+    scores = written_once(ageing.with_age(_record_scores(spark, root), _birth_years(spark, root)), "aged-scores")
+    latest = ageing.with_age(sa.latest_scores_per_participant(scores), _birth_years(spark, root))
+    norms = written_once(ageing.age_norms(latest), "age-norms")
+    return ageing.age_adjusted_scores(scores, latest, norms)
+
+
+def cognition_composite(spark: SparkSession, root: str) -> DataFrame:
+    latest = sa.latest_scores_per_participant(_record_scores(spark, root))
+    return ageing.cognition_composite(ageing.with_age(latest, _birth_years(spark, root)))
+
+
+def yearly_score_change(spark: SparkSession, root: str) -> DataFrame:
+    return ageing.yearly_score_change(participant_score_history(spark, root))
+
+
 # --- comparisons ------------------------------------------------------------
 def item_bias_by_platform(spark: SparkSession, root: str) -> DataFrame:
     plan = _plan(spark, root)
@@ -314,6 +336,16 @@ def ability_change_flags(spark: SparkSession, root: str) -> DataFrame:
     return comparisons.ability_change_flags(plan.narrow_scores(tuple(comparisons.ABILITY_SCORES)), plan.ctx.tasks, plan.ctx.metadata)
 
 
+def item_bank_review(spark: SparkSession, root: str) -> DataFrame:
+    plan, instruments = _plan(spark, root), tuple(item_bank.ABILITIES)
+    return item_bank.item_bank_review(plan.item_means(instruments), plan.narrow_scores(instruments))
+
+
+def decision_process_scores(spark: SparkSession, root: str) -> DataFrame:
+    plan = _plan(spark, root)
+    return decisions.decision_process_scores(plan.step_times, plan.item_means(rules.TIMED_INSTRUMENTS))
+
+
 def rebuilt_time_effect(spark: SparkSession, root: str) -> DataFrame:
     plan = _plan(spark, root)
     return comparisons.rebuilt_time_effect(plan.method_scores("timed"), plan.ex.step_responses, plan.ctx.tasks)
@@ -328,6 +360,14 @@ def validate_exports(spark: SparkSession, root: str) -> DataFrame:
     return jobs.validate_exports(load_exports(spark, root), run_folder(spark, "quarantine"))
 
 
+def refile_misdated_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the corrected status table below the shared folder."""
+    ex = load_exports(spark, root)
+    refiled = written_once(records.refiled_statuses(ex.task_statuses, ex.record_metadata), "refiled-statuses")
+    refiled.drop("refiled").write.parquet(f"{run_folder(spark, 'corrected-exports')}/task_statuses.parquet")
+    return refiled.select("id", *records.MATCH, "index", "taskStatus_val", "refiled")
+
+
 def export_study_csv(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "study-scores")
     jobs.run_scoring(spark, root, out)

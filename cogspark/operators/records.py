@@ -61,6 +61,23 @@ def status_rows(task_statuses: DataFrame, clean_tasks: DataFrame) -> DataFrame:
     return shared.unionByName(adaptive)
 
 
+def refiled_statuses(task_statuses: DataFrame, metadata: DataFrame) -> DataFrame:
+    """``task_statuses`` with ``refiled``, which tells the rows that were moved to an upload day of their record.
+
+    A status filed under a day on which its record wasn't uploaded goes to the last such day before, else to the record's
+    first one. Statuses of unknown records stay as they are. A record has few days, however often it was delivered.
+    """
+    day = F.struct("year", "month", "day")
+    days = metadata.select(*MATCH).distinct().groupBy(*REC).agg(F.array_sort(F.collect_list(day)).alias("_days"))
+    filed = task_statuses.join(days, REC, "left").withColumn("_filed", day)
+    before = F.array_max(F.filter("_days", lambda d: d < F.col("_filed")))
+    moved = F.coalesce(~F.array_contains("_days", F.col("_filed")), F.lit(False))
+    target = F.when(moved, F.coalesce(before, F.get("_days", F.lit(0)))).otherwise(F.col("_filed"))
+    return (filed.withColumn("refiled", moved).withColumn("_target", target)
+            .select(*[F.col(f"_target.{c}").alias(c) if c in ("year", "month", "day") else F.col(c) for c in task_statuses.columns],
+                    "refiled"))
+
+
 ASSEMBLED_COLUMNS = [
     "study_id", "recordid", "assessmentid", "year", "month", "day", "healthcode", "deviceInfo", "participantversion",
     "clientinfo", "sessionguid", "sessionstarteventid", "taskStatus", "startDate", "endDate", "startDate_old",

@@ -156,7 +156,7 @@ def monthly_instrument_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def participant_retention(spark: SparkSession, root: str) -> DataFrame:
-    return reports.participant_retention(_meta(spark, root))
+    return reports.participant_retention(load_exports(spark, root).record_metadata)
 
 
 def participant_version_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -197,7 +197,7 @@ def score_ceiling_floor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_participants(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_distinct_participants(_meta(spark, root))
+    return reports.approx_distinct_participants(load_exports(spark, root).record_metadata)
 
 
 def sample_records_for_review(spark: SparkSession, root: str, k: int = 20, seed: int = 17) -> DataFrame:

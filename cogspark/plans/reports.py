@@ -94,26 +94,18 @@ def monthly_instrument_usage(meta: DataFrame) -> DataFrame:
 
 
 def participant_retention(meta: DataFrame) -> DataFrame:
-    """Cohort retention.  The cohort of a participant is a min over its
-    activity months (an aggregate, joined back), not a window, so a busy
-    test account does not become one oversized window partition."""
-    active = (
-        meta.withColumn("_start", parse_instant("startDate"))
-        .where(F.col("_start").isNotNull())
-        .select("study_id", "healthcode", utc_month(F.col("_start")).alias("month"))
-        .distinct()
-    )
-    cohorts = active.groupBy("study_id", "healthcode").agg(F.min("month").alias("cohort"))
-    joined = active.join(cohorts, ["study_id", "healthcode"])
-    counts = (
-        joined.withColumn("months_after", (months_index(F.col("month")) - months_index(F.col("cohort"))).cast("int"))
-        .groupBy("study_id", "cohort", "months_after")
-        .agg(F.countDistinct("healthcode").alias("active"))
-    )
-    sizes = cohorts.groupBy("study_id", "cohort").agg(F.countDistinct("healthcode").alias("cohort_size"))
-    return counts.join(sizes, ["study_id", "cohort"]).select(
-        "study_id", "cohort", "months_after", "active", "cohort_size"
-    )
+    """Cohort retention, from one set of active months per participant.
+
+    A set holds a few calendar months at most, however busy an account is. Repeated metadata rows change nothing.
+    """
+    start = parse_instant("startDate")
+    months = meta.where(start.isNotNull() & F.col("healthcode").isNotNull()).groupBy("study_id", "healthcode").agg(
+        F.collect_set(utc_month(start)).alias("months"))
+    active = months.select("study_id", F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    months_after = (months_index(F.col("month")) - months_index(F.col("cohort"))).cast("int")
+    counts = active.groupBy("study_id", "cohort", months_after.alias("months_after")).agg(F.count(F.lit(1)).alias("active"))
+    # Everyone is active in the month of their own cohort.
+    return counts.withColumn("cohort_size", F.max("active").over(Window.partitionBy("study_id", "cohort")))
 
 
 def participant_version_changes(participants: DataFrame) -> DataFrame:
@@ -180,7 +172,8 @@ def session_battery_completion(meta: DataFrame) -> DataFrame:
 
 def approx_distinct_participants(meta: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct participants (relative standard
-    deviation ``rsd``), exact distinct records."""
+    deviation ``rsd``), exact distinct records.  Repeated metadata rows
+    change neither."""
     return meta.groupBy("study_id", "assessmentid").agg(
         F.approx_count_distinct("healthcode", rsd).alias("participants"),
         F.countDistinct("recordid").alias("records"),

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from cogspark.llm.stored import free_name, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICES = 4096
 MOST_BLOCKS = 10**8
 WORDS_PER_SHARD = 2_000_000
 

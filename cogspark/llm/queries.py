@@ -92,10 +92,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a mix of all sources at weights 1, 2, 3 takes from every document."""
+    """Words that a mix of all sources at weights 1, 2, 3 takes from every document, in all and by output shard."""
     return mix_plan(_read(spark, root, "documents")).select(
         "doc_id", "size", "source_size", "target",
-        F.aggregate("copies", F.lit(0).cast("long"), lambda taken, copy: taken + copy["words"]).alias("taken"))
+        F.aggregate("copies", F.lit(0).cast("long"), lambda taken, copy: taken + copy["words"]).alias("taken"),
+        F.col("copies").alias("shards"))
 
 
 def chat_texts(spark: SparkSession, root: str) -> DataFrame:

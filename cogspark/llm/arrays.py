@@ -21,7 +21,7 @@ BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 SEPARATOR = "\n"
 
 
-def chunks(texts: list[str | None], most_chars: int = 1_000_000) -> Iterator[slice]:
+def chunks(texts: list[str | None], most_chars: int = 200_000) -> Iterator[slice]:
     """Slices of ``texts`` holding about ``most_chars`` each (one text at least), which bounds the arrays below."""
     begin = held = 0
     for i, t in enumerate(texts):

@@ -117,9 +117,11 @@ class ByteBpe:
         def encode(texts: pa.Array) -> pa.Array:
             if not words:
                 words.append(_Words(ranks.value))
-            packed = [b"".join(map(words[0].__getitem__, split.findall(t.as_py() or ""))) for t in texts]
-            ends = np.cumsum([0] + [len(p) // 4 for p in packed])
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "i4")))
+            packed, ends = bytearray(), [0]
+            for text in texts:
+                packed += b"".join(map(words[0].__getitem__, split.findall(text.as_py() or "")))
+                ends.append(len(packed) // 4)
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(packed, "i4")))
 
         # Spark would encode again for every use of the ids if it could assume that this changes nothing.
         return encode.asNondeterministic()(text)

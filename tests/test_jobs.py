@@ -11,6 +11,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from cogspark import rules
+from cogspark.operators.records import REC
 from cogspark.plans import jobs
 from cogspark.plans.scoring import SCORE_COLUMNS, ScoringPlan
 from cogspark.sinks.study_csv import read_study_csv, study_files, write_study_csv
@@ -155,6 +157,44 @@ def test_late_batch_merge_equals_full_rescore(spark):
     assert _rows(again) == _rows(merged)
 
 
+def test_late_batch_counts_once_and_rewrites_only_its_parts(spark, tmp_path):
+    item = rules.scored_items("memory-for-sequences")[0]
+
+    def record(rid, *scores):
+        own = {"recordid": rid, "assessmentid": "memory-for-sequences", "study_id": "s1"}
+        return ({**_meta(rid, 1), **own}, {**own, "year": 2024, "month": 1, "day": 1, "steps": 1},
+                [{**own, "id": 1, "index": i, "identifier": item, "score": s} for i, s in enumerate(scores)])
+
+    records = [record(f"r{i}", 1.0) for i in range(20)]
+    old = exports(spark, **REGISTRY, participant_versions=[_person(1, "a")], record_metadata=[r[0] for r in records],
+                  task_results=[r[1] for r in records], step_responses=[s for r in records for s in r[2]])
+    # A second answer to the item halves the score of r3; counted twice, it would make it a third.
+    late = {**record("r3", 0.0)[2][0], "index": 1}
+    new = exports(spark, step_responses=[late])
+    table = str(tmp_path / "scores")
+    jobs.write_score_table(ScoringPlan(old).score_studies(), table)
+    files = set(glob.glob(f"{table}/study_id=*/*/*.parquet"))
+    combined = jobs.combine_exports(old, new)
+    jobs.apply_late_batch(spark, table, old, new)
+    merged = _rows(jobs.read_score_table(spark, table))
+    assert merged == _rows(ScoringPlan(combined).score_studies())
+    assert {r[SCORE_COLUMNS.index("score")] for r in merged if "r3" in r} == {0.5}
+    assert len(files - set(glob.glob(f"{table}/study_id=*/*/*.parquet"))) == 1
+    jobs.apply_late_batch(spark, table, combined, new)
+    assert _rows(jobs.read_score_table(spark, table)) == merged
+
+
+def test_a_record_that_lost_its_scores_leaves_the_table(spark, tmp_path):
+    schema = ", ".join(f"{c} {'int' if c == 'participantversion' else 'double' if c == 'score' else 'string'}"
+                       for c in SCORE_COLUMNS)
+    values = {"study_id": "s/1 ä%", "assessmentid": "vocabulary", "scoreId": "x"}
+    scores = spark.createDataFrame([tuple({**values, "recordid": r}.get(c) for c in SCORE_COLUMNS) for r in ("r1", "r2")], schema)
+    table = str(tmp_path / "scores")
+    jobs.write_score_table(scores, table)
+    jobs.replace_records(table, scores.where("recordid = 'r1'").select(*REC), scores.limit(0))
+    assert [r.recordid for r in jobs.read_score_table(spark, table).collect()] == ["r2"]
+
+
 def test_export_tables_declare_required_columns():
     for name, spec in EXPORT_TABLES.items():
         assert set(spec.required) <= set(spec.schema.fieldNames()), name

@@ -113,6 +113,9 @@ EXPORT_TABLES: dict[str, TableSpec] = {
 # Tables that carry study_id (everything but the study registry).
 STUDY_TABLES = tuple(n for n in EXPORT_TABLES if n not in ("studies", "study_locations"))
 
+# Task rows are distinct as delivered, so NaN stays apart from NULL until their scores are folded.
+NAN_APART = ("task_results", "adaptive_results")
+
 
 def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
@@ -164,9 +167,7 @@ class Exports:
         if name not in self._tables:
             if self.root is None:
                 raise ValueError(f"no rows given for {name}")
-            # Task rows are distinct as delivered, so NaN stays apart from NULL until their scores are folded.
-            self._tables[name] = read_export(self.spark, self.root, name,
-                                             nan_as_null=name not in ("task_results", "adaptive_results"))
+            self._tables[name] = read_export(self.spark, self.root, name, nan_as_null=name not in NAN_APART)
         return self._tables[name]
 
     def table(self, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cogspark import rules
 from cogspark.functions import parse_instant
 from cogspark.operators import records
+from cogspark.operators.timing import interaction_events
 from cogspark.plans import reports
 from cogspark.plans.score_analytics import missing_scores_report, session_order_effects
 from cogspark.plans.scoring import ScoringPlan
@@ -255,3 +256,13 @@ def test_a_total_without_its_task_row_is_no_missing_value(spark):
     plan = ScoringPlan(ex)
     got = missing_scores_report(plan.ctx.metadata, plan.ctx.memberships, plan.ctx.tasks, plan.usable_records(), plan.score_studies())
     assert [r.reason for r in got.collect()] == ["other"]
+
+
+def test_interactions_take_the_events_of_their_id(spark):
+    """Copies multiply, an interaction without events stays, and missing keys match nothing."""
+    rec = {"study_id": "s", "recordid": "r", "assessmentid": "dccs"}
+    ui = [{**rec, "id": 1, "stepIdentifier": "a", "index": i, "controlEvent": e} for i, e in ((0, 7), (0, 7), (1, 8), (2, None))]
+    ce = [{**rec, "id": i, "index": n, "event_name": e} for i, n, e in ((7, 0, "x"), (7, 1, None), (9, 0, "y"), (None, 0, "z"))]
+    rows = interaction_events(table(spark, "ui_interactions", ui), table(spark, "control_events", ce))
+    found = sorted(map(repr, map(tuple, rows.select("interaction_index", "event_index", "event").collect())))
+    assert found == ["(0, 0, 'x')"] * 2 + ["(0, 1, None)"] * 2 + ["(1, None, None)", "(2, None, None)"]

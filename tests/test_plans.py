@@ -61,3 +61,12 @@ def test_instrument_filters_reach_the_scans(spark, small):
         assert pushed.get(table) and all("assessmentid" in f for f in pushed[table]), (table, pushed.get(table))
     # Only the ready studies are read from the record-level tables.
     assert all("study_id" in f for f in pushed["record_metadata"]), pushed["record_metadata"]
+
+
+def test_reaction_times_take_one_shuffle(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(E.filled_reaction_times(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1

@@ -70,3 +70,15 @@ def test_reaction_times_take_one_shuffle(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
+
+
+def test_scores_shuffle_record_rows_by_record_only(spark, small):
+    """Items, administrations and upload days lie within a record, so none of them asks for a shuffle of its own."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(E.score_studies(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    keys = re.findall(r"^\(\d+\) Exchange\n(?:.+\n)*?Arguments: hashpartitioning\((.*?), \d+\)", plan, re.M)
+    assert any("recordid" in k for k in keys)
+    assert not [k for k in keys if "recordid" in k and len(k.split(", ")) != 3], keys

@@ -87,7 +87,7 @@ def read_study_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     df = read_study_files(spark, out_dir).select(
         *SCORE_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"))
     first = df.groupBy("_file").agg(F.min("_pos").alias("_first"))
-    return df.join(first, "_file").select(*_typed(SCORE_COLUMNS), (F.col("_pos") - F.col("_first") + 1).cast("int").alias("row_in_file"))
+    return df.join(F.broadcast(first), "_file").select(*_typed(SCORE_COLUMNS), (F.col("_pos") - F.col("_first") + 1).cast("int").alias("row_in_file"))
 
 
 def study_files(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -82,3 +82,7 @@ def test_scores_shuffle_record_rows_by_record_only(spark, small):
     keys = re.findall(r"^\(\d+\) Exchange\n(?:.+\n)*?Arguments: hashpartitioning\((.*?), \d+\)", plan, re.M)
     assert any("recordid" in k for k in keys)
     assert not [k for k in keys if "recordid" in k and len(k.split(", ")) != 3], keys
+
+
+def test_models_read_the_written_table_of_scores(spark, small):
+    assert "Exchange" not in _plan(E._wide(spark, small))

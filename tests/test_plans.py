@@ -86,3 +86,13 @@ def test_scores_shuffle_record_rows_by_record_only(spark, small):
 
 def test_models_read_the_written_table_of_scores(spark, small):
     assert "Exchange" not in _plan(E._wide(spark, small))
+
+
+def test_joins_of_unions_run_without_broadcasts(spark, small):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "3000")
+    try:
+        assert E.session_order_effects(spark, small).count() > 0
+    finally:
+        spark.conf.set(name, before)

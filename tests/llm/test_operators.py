@@ -35,6 +35,11 @@ def public_encoding(ranks):
     return tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@pytest.fixture(scope="module")
+def merger(ranks):
+    return byte_bpe.WordMerger(ranks)
+
+
 def table(spark, texts, **columns):
     rows = [(i, t, columns.get("lang", {}).get(i), columns.get("source", {}).get(i), None) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, DOCS)
@@ -50,12 +55,22 @@ def test_words_merge_like_the_public_encoder(ranks, public_encoding, word):
     assert byte_bpe._merge_long_word(data, ranks) == want
 
 
+@settings(max_examples=100, deadline=None)
+@given(words=st.lists(st.text("abehntü 🙂", min_size=1, max_size=40)))
+def test_words_merge_together_as_each_alone(merger, public_encoding, words):
+    data = [w.encode() for w in words]
+    assert [np.frombuffer(ids, "i4").tolist() for ids in merger.merge(data)] == [
+        public_encoding._core_bpe.encode_single_piece(w) for w in data]
+
+
 def test_texts_encode_and_decode_exactly(spark, ranks, public_encoding):
     texts = [None, "", "a", "It's  two  spaces\n\n\tand more ", "=" * 5000 + "né 12345 <|endoftext|> 🙂", "x" * 30_000]
     coder = byte_bpe.ByteBpe(spark, ranks)
     rows = (table(spark, texts).withColumn("ids", coder.encode(F.col("text")))
-            .withColumn("back", coder.decode(F.col("ids"))).orderBy("doc_id").collect())
+            .withColumn("back", coder.decode(F.col("ids")))
+            .withColumn("both", coder.encode_and_decode(F.col("text"))).orderBy("doc_id").collect())
     for text, row in zip(texts, rows):
+        assert (row["both"]["ids"], row["both"]["decoded"]) == (row["ids"], row["back"])
         assert row["ids"] == public_encoding.encode_ordinary(text or "")
         assert bytes(row["back"]) == (text or "").encode()
 

@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cogspark.llm import arrays, byte_bpe, chat, embedding_dedup, fingerprints, language, line_dedup, minhash_dedup, mixing
+from cogspark.llm import (arrays, byte_bpe, chat, embedding_dedup, fingerprints, language, line_dedup, minhash_dedup, mixing,
+                          queries)
 from cogspark.llm.grouping import classes_by_buckets
 from cogspark.llm.quality import QualityModel, good_line_chances
 from cogspark.llm.stored import connected_components, free_name
@@ -75,6 +76,11 @@ def test_texts_encode_and_decode_exactly(spark, ranks, public_encoding):
         assert bytes(row["back"]) == (text or "").encode()
 
 
+def test_one_worker_encodes_and_decodes(spark):
+    plan = queries.tokenized(table(spark, ["some text"]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 # --- models -----------------------------------------------------------------
 def test_line_chances_equal_enumeration():
     evidence, coupling = np.array([0.3, -1.2, 0.8, 2.0]), 0.7

@@ -96,3 +96,14 @@ def test_joins_of_unions_run_without_broadcasts(spark, small):
         assert E.session_order_effects(spark, small).count() > 0
     finally:
         spark.conf.set(name, before)
+
+
+def test_missing_scores_are_found_without_broadcasts(spark, small):
+    want = sorted(E.missing_scores_report(spark, small).collect())
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "3000")
+    try:
+        assert sorted(E.missing_scores_report(spark, small).collect()) == want
+    finally:
+        spark.conf.set(name, before)
